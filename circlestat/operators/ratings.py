@@ -70,8 +70,9 @@ def with_details(ranked: DataFrame, listings: DataFrame) -> DataFrame:
     """
     ids = F.broadcast(ranked.select("business_id"))
     details = first_details(listings.join(ids, "business_id", "left_semi"))
-    return F.broadcast(ranked).join(details, "business_id").select(
-        "business_id", "full_address", "categories", "avg_rating")
+    return (F.broadcast(ranked).join(details, "business_id")
+            .select("business_id", "full_address", "categories", "avg_rating")
+            .orderBy(F.desc("avg_rating"), F.desc("business_id")))
 
 
 def top_rated_with_details(reviews: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame:
