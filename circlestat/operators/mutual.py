@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from circlestat.operators.friends import degrees, reciprocal_pairs_with_degrees
+from circlestat.operators.joins import semi_join
 
 # Sampling resolution of the approximate counts.
 _SAMPLE_BUCKETS = 1 << 20
@@ -112,14 +113,31 @@ def all_mutual_friend_lists(edges: DataFrame) -> DataFrame:
     return mutual_friend_lists_of(reciprocal_pairs_with_degrees(edges), edges)
 
 
-def mutual_friends_for_requests(requests: DataFrame, edges: DataFrame) -> DataFrame:
+def edges_of_users(edges: DataFrame, users: DataFrame, materialize: bool = True) -> DataFrame:
+    """The edges whose listing user is in ``users`` (one ``user_id`` column).
+
+    Queries about a given set of users only ever look at those users' sets, so the
+    edge table is cut down once, by a semi join that broadcasts the user set when it is
+    small.  ``materialize`` writes the cut-down edges to the checkpoint folder once, so
+    the several joins that follow read them instead of re-deriving them from the input.
+    """
+    local = semi_join(edges, users.distinct(), "user_id").select("user_id", "friend_id")
+    return local.checkpoint() if materialize else local
+
+
+def mutual_friends_for_requests(requests: DataFrame, edges: DataFrame,
+                                materialize: bool = True) -> DataFrame:
     """Mutual friends of each distinct requested pair that is reciprocal.
 
     ``requests`` has ``user_a`` and ``user_b`` in any order, repeats allowed; a null
     member or a user paired with itself gives nothing.
     """
-    pairs = reciprocal_among(canonical_requests(requests), edges)
-    return mutual_friend_lists_of(attach_degrees(pairs, edges), edges)
+    pairs = canonical_requests(requests)
+    users = pairs.select(F.col("user_a").alias("user_id")).unionByName(
+        pairs.select(F.col("user_b").alias("user_id")))
+    local = edges_of_users(edges, users, materialize)
+    reciprocal = reciprocal_among(pairs, local)
+    return mutual_friend_lists_of(attach_degrees(reciprocal, local), local)
 
 
 def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -83,14 +83,20 @@ def mutual_friends_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutual_friends_of_user(spark: SparkSession, data_dir: str, user: str = "0") -> DataFrame:
-    """Every reciprocal friend of one user, with the friends they share."""
+    """Every reciprocal friend of one user, with the friends they share.
+
+    Only the sets of the user and of its reciprocal friends are read by the joins.
+    """
     edges = _edges(spark, data_dir)
     out = edges.filter(F.col("user_id") == user).select(F.col("friend_id").alias("other"))
     back = edges.filter(F.col("friend_id") == user).select(F.col("user_id").alias("other"))
     others = out.join(back, "other", "left_semi").filter(F.col("other") != user)
+    users = others.select(F.col("other").alias("user_id")).unionByName(
+        spark.createDataFrame([(user,)], "user_id string"))
+    local = mu.edges_of_users(edges, users)
     pairs = others.select(F.least(F.lit(user), F.col("other")).alias("user_a"),
                           F.greatest(F.lit(user), F.col("other")).alias("user_b"))
-    lists = mu.mutual_friend_lists_of(mu.attach_degrees(pairs, edges), edges)
+    lists = mu.mutual_friend_lists_of(mu.attach_degrees(pairs, local), local)
     return lists.select(
         F.when(F.col("user_a") == user, F.col("user_b")).otherwise(F.col("user_a"))
         .alias("friend_id"),
