@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spaces and control characters: every code point up to and including U+0020.
-_EDGE_CONTROLS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Spaces and control characters: every code point from U+0000 up to and including U+0020.
+_SPACE_AND_CONTROLS = "".join(chr(code) for code in range(0x21))
 
 
 def drop_trailing_cr(col: Column) -> Column:
@@ -20,8 +20,8 @@ def drop_trailing_cr(col: Column) -> Column:
 
 
 def strip_controls(col: Column) -> Column:
-    """Trim spaces and control characters from both ends."""
-    return F.regexp_replace(col, _EDGE_CONTROLS, "")
+    """Trim spaces and control characters from both ends (a character trim, no regex)."""
+    return F.trim(col, F.lit(_SPACE_AND_CONTROLS))
 
 
 def split_fields(col: Column, delimiter: str, trim: bool = False) -> Column:

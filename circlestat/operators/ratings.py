@@ -66,13 +66,15 @@ def with_details(ranked: DataFrame, listings: DataFrame) -> DataFrame:
 
     The ranked side is bounded by ``k`` and is broadcast; listing rows of other
     businesses are dropped before the detail aggregation.  A ranked business without a
-    listing row is dropped, not replaced.
+    listing row is dropped, not replaced.  The at most ``k`` result rows are put in
+    rank order in one partition, which needs no range shuffle.
     """
     ids = F.broadcast(ranked.select("business_id"))
     details = first_details(listings.join(ids, "business_id", "left_semi"))
     return (F.broadcast(ranked).join(details, "business_id")
             .select("business_id", "full_address", "categories", "avg_rating")
-            .orderBy(F.desc("avg_rating"), F.desc("business_id")))
+            .coalesce(1)
+            .sortWithinPartitions(F.desc("avg_rating"), F.desc("business_id")))
 
 
 def top_rated_with_details(reviews: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame:
