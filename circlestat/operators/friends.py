@@ -26,6 +26,16 @@ def edges_or_marker(friend_lists: DataFrame) -> DataFrame:
     return cleaned.distinct()
 
 
+def drop_friendless(friend_lists: DataFrame) -> DataFrame:
+    """Rows whose list holds at least one entry."""
+    return friend_lists.filter(F.coalesce(F.size("friends"), F.lit(0)) > 0)
+
+
+def filter_users(friend_lists: DataFrame, user_ids: list[str]) -> DataFrame:
+    """Rows of the given users, by exact string match; reaches the parquet scan."""
+    return friend_lists.filter(F.col("user_id").isin(*user_ids))
+
+
 def friend_edges(friend_lists: DataFrame) -> DataFrame:
     """One row per user and member of its friend set (self-listings included)."""
     return (friend_lists
@@ -87,7 +97,11 @@ def reciprocal_pairs_with_degrees(edges: DataFrame) -> DataFrame:
     joining the degree table twice.
     """
     u, f = F.col("user_id"), F.col("friend_id")
-    with_degree = edges.filter(u != f).join(degrees(edges), "user_id")
+    # Self-listings are not filtered out here: a filter on the edge columns would be
+    # pushed below the edge table's distinct and stop Spark from reusing that shuffle
+    # across the branches of the plan.  A self-listing only ever sets one direction, so
+    # the null check on both degrees drops it.
+    with_degree = edges.join(degrees(edges), "user_id")
     keyed = with_degree.select(
         F.least(u, f).alias("user_a"), F.greatest(u, f).alias("user_b"),
         (u < f).alias("forward"), "degree")

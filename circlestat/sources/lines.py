@@ -101,3 +101,45 @@ def accepted(parsed: DataFrame, *columns: str) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The quarantine rows of a parsed-lines frame: ``line_no, line, reason``."""
     return parsed.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+
+
+def _apply_policy(parsed: DataFrame, columns: tuple[str, ...], on_malformed: str) -> DataFrame:
+    if on_malformed == "drop":
+        return accepted(parsed, *columns)
+    if on_malformed == "fail":
+        # A filter keeps the check in the plan even though ``reason`` is not selected.
+        message = F.concat(F.lit("malformed line "), F.col("line_no").cast("string"),
+                           F.lit(": "), F.col("reason"))
+        checked = parsed.filter(F.when(F.col("reason").isNull(), F.lit(True))
+                                .otherwise(F.raise_error(message).cast("boolean")))
+        return checked.select(*columns)
+    raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
+
+
+def read_adjacency(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
+    """Friendship lines as raw ``(user_id, friends)`` rows; unusable lines are skipped.
+
+    Repeated users are not merged here; :func:`circlestat.operators.friends.friend_sets`
+    merges them into one clean set per user.
+    """
+    return accepted(parse_friend_lines(read_lines(spark, path, fmt)), "user_id", "friends")
+
+
+def read_reviews(spark: SparkSession, path: str, fmt: str = "text",
+                 on_malformed: str = "drop") -> DataFrame:
+    """Review lines as ``line_no, review_id, user_id, business_id, stars`` (a double).
+
+    ``on_malformed="drop"`` leaves out invalid lines (the ingest job keeps them in a
+    quarantine table instead); ``"fail"`` stops the job at the first one it meets.
+    """
+    return _apply_policy(parse_review_lines(read_lines(spark, path, fmt)),
+                         ("line_no", "review_id", "user_id", "business_id", "stars"),
+                         on_malformed)
+
+
+def read_businesses(spark: SparkSession, path: str, fmt: str = "text",
+                    on_malformed: str = "drop") -> DataFrame:
+    """Business lines as ``line_no, business_id, full_address, categories``."""
+    return _apply_policy(parse_business_lines(read_lines(spark, path, fmt)),
+                         ("line_no", "business_id", "full_address", "categories"),
+                         on_malformed)

@@ -30,6 +30,27 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def write_keyed_text(df: DataFrame, path: str, keys: list[str], values: list[str],
+                     mode: str = "errorifexists") -> None:
+    """Write ``key<TAB>value`` lines.
+
+    Several key columns are joined by commas (``a,b``); array values are joined by
+    commas and several values by tabs.  A null or empty value keeps its tab, so a pair
+    without mutual friends prints as ``a,b<TAB>``.
+    """
+    types = dict(df.dtypes)
+
+    def text(name: str) -> Column:
+        col = F.col(name)
+        if types[name].startswith("array"):
+            return F.coalesce(F.array_join(col, ","), F.lit(""))
+        return F.coalesce(col.cast("string"), F.lit(""))
+
+    key = F.concat_ws(",", *[text(k) for k in keys])
+    write_text(df.select(F.concat_ws("\t", key, *[text(v) for v in values]).alias("line")),
+               path, mode)
+
+
 def tab_joined(*cols: Column) -> Column:
     """Join columns with tabs, printing nulls as empty text so every tab stays."""
     return F.concat_ws("\t", *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])

@@ -160,3 +160,36 @@ def test_line_splitting_details(spark):
             for r in typed_businesses(lines_df(spark, lines)).collect()}
     assert rows == {"a1": ("12 Oak St", "Palo Alto"), "b2": ("addr", ""), "c3": ("addr", ""),
                     "d4": ("x", "y")}
+
+
+def test_readers_drop_or_fail_on_malformed_lines(spark, tmp_path):
+    from pyspark.errors import PySparkException
+    from circlestat.sources.lines import read_businesses, read_reviews
+    src = tmp_path / "reviews.txt"
+    src.write_text("\n".join(REVIEW_LINES + BAD_REVIEWS) + "\n")
+    kept = read_reviews(spark, str(src), on_malformed="drop")
+    assert sorted(r.review_id for r in kept.collect()) == sorted(
+        line.split("::")[0] for line in REVIEW_LINES)
+    with pytest.raises(PySparkException):
+        read_reviews(spark, str(src), on_malformed="fail").collect()
+    biz = tmp_path / "business.txt"
+    biz.write_text("\n".join(BUSINESS_LINES) + "\n")
+    assert read_businesses(spark, str(biz), on_malformed="fail").count() == len(BUSINESS_LINES)
+
+
+def test_keyed_text_keeps_empty_values(spark, tmp_path):
+    from circlestat.sources.text_io import read_text_lines, write_keyed_text
+    df = spark.createDataFrame([("1", "2", ["10", "3"]), ("8", "9", [])],
+                               "user_a string, user_b string, m array<string>")
+    out = str(tmp_path / "keyed")
+    write_keyed_text(df, out, ["user_a", "user_b"], ["m"])
+    assert sorted(r.line for r in read_text_lines(spark, out).collect()) == \
+        ["1,2\t10,3", "8,9\t"]
+
+
+def test_user_filters(spark):
+    lists = spark.createDataFrame([("1", ["2"]), ("2", []), ("3", None)],
+                                  "user_id string, friends array<string>")
+    assert [r.user_id for r in fr.drop_friendless(lists).collect()] == ["1"]
+    assert sorted(r.user_id for r in fr.filter_users(lists, ["2", "3", "9"]).collect()) \
+        == ["2", "3"]
