@@ -8,6 +8,7 @@ second copy.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from circlestat.operators import friends as fr
@@ -52,31 +53,46 @@ def friend_rejects(lines: DataFrame) -> DataFrame:
     return rejected(parse_friend_lines(lines))
 
 
-def _write_pair(table: DataFrame, quarantine: DataFrame, table_out: str,
+def _write_pair(parsed: DataFrame, columns: tuple[str, ...], table_out: str,
                 quarantine_out: str) -> None:
-    table.write.mode("overwrite").parquet(table_out)
-    quarantine.write.mode("overwrite").parquet(quarantine_out)
+    """Write the accepted and the rejected rows of one parse of the input.
+
+    The parsed lines are persisted for the two writes, so the input is read and split
+    once; lost blocks are recomputed from the input.
+    """
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted(parsed, *columns).write.mode("overwrite").parquet(table_out)
+        rejected(parsed).write.mode("overwrite").parquet(quarantine_out)
+    finally:
+        parsed.unpersist()
 
 
 def ingest_reviews(spark: SparkSession, source: str, table_out: str, quarantine_out: str,
                    fmt: str = "text") -> None:
     """Load review lines into a typed table and a quarantine table."""
-    lines = read_lines(spark, source, fmt)
-    _write_pair(typed_reviews(lines), review_rejects(lines), table_out, quarantine_out)
+    parsed = parse_review_lines(read_lines(spark, source, fmt))
+    _write_pair(parsed, REVIEW_COLUMNS, table_out, quarantine_out)
 
 
 def ingest_businesses(spark: SparkSession, source: str, table_out: str, quarantine_out: str,
                       fmt: str = "text") -> None:
     """Load business lines into a typed table and a quarantine table."""
-    lines = read_lines(spark, source, fmt)
-    _write_pair(typed_businesses(lines), business_rejects(lines), table_out, quarantine_out)
+    parsed = parse_business_lines(read_lines(spark, source, fmt))
+    _write_pair(parsed, BUSINESS_COLUMNS, table_out, quarantine_out)
 
 
 def ingest_adjacency(spark: SparkSession, source: str, table_out: str, quarantine_out: str,
                      fmt: str = "text") -> None:
     """Load friendship lines into one row per user and a quarantine table."""
-    lines = read_lines(spark, source, fmt)
-    _write_pair(adjacency(lines), friend_rejects(lines), table_out, quarantine_out)
+    parsed = parse_friend_lines(read_lines(spark, source, fmt)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        fr.friend_sets(accepted(parsed, "user_id", "friends")) \
+            .write.mode("overwrite").parquet(table_out)
+        rejected(parsed).write.mode("overwrite").parquet(quarantine_out)
+    finally:
+        parsed.unpersist()
 
 
 def _run_ingest(spark: SparkSession, data_dir: str, name: str, table: str, loader) -> DataFrame:
