@@ -50,6 +50,11 @@ def update_counts(batch: DataFrame, batch_id: int, output: str) -> None:
     append_batch(added, edges_root, batch_id)
 
     edges = _edges_before(spark, edges_root, batch_id + 1).distinct()
+    if known.limit(1).count() == 0:
+        # Nothing was known before this batch (the backfill): every pair is new, so
+        # the all-pairs plan counts them in one pass.
+        append_batch(mu.all_mutual_friend_counts(edges), counts_root, batch_id)
+        return
     changed = spark.read.parquet(f"{edges_root}/batch_id={batch_id}").select("user_id").distinct()
     pairs = mu.reciprocal_among(
         edges.join(changed, "user_id", "left_semi")
