@@ -180,6 +180,7 @@ def run_ratings_in_locality_job(spark: SparkSession, reviews_source: str,
 
 def mutual_friends_job(spark: SparkSession, data_dir: str,
                        user_a: str = "0", user_b: str = "4") -> DataFrame:
+    """Run the two-user job on ``friend_lines``; return the line it wrote (if any)."""
     out = fresh_work_dir(spark, "mutual_friends_job")
     run_mutual_friends_job(spark, table_path(data_dir, "friend_lines"), out, user_a, user_b,
                            fmt="parquet")
@@ -187,6 +188,7 @@ def mutual_friends_job(spark: SparkSession, data_dir: str,
 
 
 def mutual_friends_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job for every pair in ``pair_requests``; return its lines."""
     out = fresh_work_dir(spark, "mutual_friends_batch_job")
     requests = load_table(spark, data_dir, "pair_requests")
     run_mutual_friends_batch_job(spark, table_path(data_dir, "friend_lines"), requests, out,
@@ -195,6 +197,7 @@ def mutual_friends_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_mutual_friend_pairs_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Run the top-pairs job on ``friend_lines``; return ``rank`` and each line in file order."""
     out = fresh_work_dir(spark, "top_mutual_friend_pairs_job")
     run_top_mutual_friend_pairs_job(spark, table_path(data_dir, "friend_lines"), out, k,
                                     fmt="parquet")
@@ -204,24 +207,28 @@ def top_mutual_friend_pairs_job(spark: SparkSession, data_dir: str, k: int = 10)
 
 
 def adjacency_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the merged sets of ``friend_lists`` as friendship lines; return them."""
     out = fresh_work_dir(spark, "adjacency_export")
     run_adjacency_export(load_table(spark, data_dir, "friend_lists"), out)
     return read_text_lines(spark, out)
 
 
 def mutual_friends_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the mutual friends of every reciprocal pair of ``friend_lists``; return the lines."""
     out = fresh_work_dir(spark, "mutual_friends_text")
     run_mutual_friends_text(load_table(spark, data_dir, "friend_lists"), out)
     return read_text_lines(spark, out)
 
 
 def avg_ratings_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the averages of ``review_lines`` as ``id<TAB>avg`` text; return the lines."""
     out = fresh_work_dir(spark, "avg_ratings_staging")
     run_avg_ratings_staging(spark, table_path(data_dir, "review_lines"), out, fmt="parquet")
     return read_text_lines(spark, out)
 
 
 def top_rated_businesses_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Run the two-step top-rated job on ``review_lines`` and ``business_lines``."""
     work = fresh_work_dir(spark, "top_rated_businesses_job")
     run_top_rated_businesses_job(spark, table_path(data_dir, "review_lines"),
                                  table_path(data_dir, "business_lines"),
@@ -231,6 +238,7 @@ def top_rated_businesses_job(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def top_rated_in_locality_job(spark: SparkSession, data_dir: str,
                               locality: str = DEFAULT_LOCALITY, k: int = 10) -> DataFrame:
+    """Run the locality top-rated job on ``review_lines`` and ``business_lines``."""
     out = fresh_work_dir(spark, "top_rated_in_locality_job")
     run_top_rated_in_locality_job(spark, table_path(data_dir, "review_lines"),
                                   table_path(data_dir, "business_lines"), out, locality, k,
@@ -240,6 +248,7 @@ def top_rated_in_locality_job(spark: SparkSession, data_dir: str,
 
 def ratings_in_locality_job(spark: SparkSession, data_dir: str,
                             locality: str = DEFAULT_LOCALITY) -> DataFrame:
+    """Run the locality ratings job on ``review_lines`` and ``business_lines``."""
     out = fresh_work_dir(spark, "ratings_in_locality_job")
     run_ratings_in_locality_job(spark, table_path(data_dir, "review_lines"),
                                 table_path(data_dir, "business_lines"), out, locality,
