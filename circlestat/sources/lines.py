@@ -45,7 +45,8 @@ def parse_friend_lines(lines: DataFrame) -> DataFrame:
     empty line and ``bad_user`` when the user field is not ASCII digits.
     """
     body = drop_trailing_cr(F.col("line"))
-    fields = split_fields(body, "\t")
+    # At most three parts: user, list, and the ignored rest (never split further).
+    fields = F.split(body, "\t", 3)
     user = F.get(fields, 0)
     friends = F.when(F.size(fields) >= 2, split_fields(F.get(fields, 1), ",")) \
         .otherwise(F.array().cast("array<string>"))
