@@ -18,7 +18,7 @@ from circlestat.operators import friends as fr
 from circlestat.operators import mutual as mu
 from circlestat.sources.tables import FRIEND_LISTS
 from circlestat.streaming.reviews import file_stream
-from circlestat.streaming.tables import append_batch, read_current
+from circlestat.streaming.tables import append_batch, compact, read_current
 
 _EDGE_SCHEMA = "user_id string, friend_id string, batch_id bigint"
 
@@ -37,7 +37,8 @@ def _edges_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     return rows.filter(F.col("batch_id") < batch_id).select("user_id", "friend_id")
 
 
-def update_counts(batch: DataFrame, batch_id: int, output: str) -> None:
+def update_counts(batch: DataFrame, batch_id: int, output: str,
+                  compact_every: int = 100) -> None:
     """Fold one batch of friend-list rows into the edge table and recount changed pairs.
 
     Replaying a batch finds the same new edges (only earlier batches count as known)
@@ -65,6 +66,8 @@ def update_counts(batch: DataFrame, batch_id: int, output: str) -> None:
         edges)
     counts = mu.mutual_friend_counts_of(mu.attach_degrees(pairs, edges), edges)
     append_batch(counts, counts_root, batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, counts_root, ["user_a", "user_b"], ["mutual_count"], batch_id)
 
 
 def start_mutual_friend_counts(friend_rows: DataFrame, output: str, checkpoint: str,

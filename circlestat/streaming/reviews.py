@@ -11,7 +11,7 @@ from circlestat.operators import ratings as rt
 from circlestat.operators.joins import bounded_broadcast
 from circlestat.plans.ingest import review_rejects, typed_reviews
 from circlestat.sources.tables import BUSINESS_REVIEWS, REVIEW_LINES
-from circlestat.streaming.tables import append_batch
+from circlestat.streaming.tables import append_batch, keyed_sink
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*.parquet",
@@ -57,7 +57,7 @@ def start_review_ingest(lines: DataFrame, table_out: str, quarantine_out: str,
 
 
 def start_avg_rating(reviews: DataFrame, output: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, compact_every: int = 100) -> StreamingQuery:
     """Keep ``(business_id, review_count, avg_rating)`` current in a keyed table.
 
     The state store holds one count and one sum per business; each batch publishes
@@ -68,9 +68,9 @@ def start_avg_rating(reviews: DataFrame, output: str, checkpoint: str,
         F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum"))
     publish = sums.select("business_id", "review_count",
                           (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"))
+    sink = keyed_sink(output, ["business_id"], ["review_count", "avg_rating"], compact_every)
     writer = (publish.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: append_batch(batch, output, batch_id)))
+              .option("checkpointLocation", checkpoint).foreachBatch(sink))
     return _start(writer, available_now)
 
 
@@ -82,7 +82,8 @@ def utc_month_start(ts: Column, session_time_zone: str) -> Column:
 
 
 def start_monthly_avg_rating(reviews: DataFrame, output: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True,
+                             compact_every: int = 100) -> StreamingQuery:
     """Keep ``(business_id, month, review_count, avg_rating)`` current.
 
     Late rows update the month they were posted in, however old; rows without a
@@ -95,9 +96,10 @@ def start_monthly_avg_rating(reviews: DataFrame, output: str, checkpoint: str,
         F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum"))
     publish = sums.select("business_id", "month", "review_count",
                           (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"))
+    sink = keyed_sink(output, ["business_id", "month"], ["review_count", "avg_rating"],
+                      compact_every)
     writer = (publish.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: append_batch(batch, output, batch_id)))
+              .option("checkpointLocation", checkpoint).foreachBatch(sink))
     return _start(writer, available_now)
 
 

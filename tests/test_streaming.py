@@ -117,3 +117,14 @@ def test_review_ingest_stream_restart_never_repeats(spark, root, tmp_path):
     assert table.count() == table.select("line_no").distinct().count()
     from circlestat.plans.ingest import typed_reviews
     assert rows_of(table) == rows_of(typed_reviews(lines))
+
+
+def test_compacted_keyed_table_reads_the_same(spark, root, tmp_path, review_drops):
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    for i, part in enumerate(review_drops):
+        drop(part, src, i)
+    stream = sr.review_stream(spark, src, "*.parquet", max_files_per_trigger=1)
+    sr.start_avg_rating(stream, out, cp, compact_every=2).awaitTermination()
+    assert os.path.isdir(f"{out}/_snapshot/batch_id=1")
+    current = read_current(spark, out, ["business_id"], ["review_count", "avg_rating"])
+    assert rows_of(current) == rows_of(reviews.avg_rating(spark, f"{root}/sf0.01"))
