@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from circlestat.operators.friends import degrees, reciprocal_pairs_with_degrees
 from circlestat.operators.joins import semi_join
+from circlestat.session import cut_lineage
 
 # Sampling resolution of the approximate counts.
 _SAMPLE_BUCKETS = 1 << 20
@@ -122,7 +123,7 @@ def edges_of_users(edges: DataFrame, users: DataFrame, materialize: bool = True)
     the several joins that follow read them instead of re-deriving them from the input.
     """
     local = semi_join(edges, users.distinct(), "user_id").select("user_id", "friend_id")
-    return local.checkpoint() if materialize else local
+    return cut_lineage(local) if materialize else local
 
 
 def mutual_friends_for_requests(requests: DataFrame, edges: DataFrame,
