@@ -1,9 +1,9 @@
 """Ingest of the three delimited text files into typed tables plus quarantine tables.
 
 A line that cannot be used never stops the load and never disappears: it goes to the
-quarantine table with the first reason that applies.  Both tables are written with
-``mode="overwrite"`` so that a rerun after a stop replaces them instead of adding a
-second copy.
+quarantine table with the first reason that applies.  Both tables are written as new
+published versions (:mod:`circlestat.sources.versioned`), so a rerun after a stop
+replaces them for readers instead of adding a second copy, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from circlestat.sources.lines import (
     rejected,
 )
 from circlestat.sources.tables import table_path
+from circlestat.sources.versioned import read_version, write_version
 
 REVIEW_COLUMNS = ("line_no", "review_id", "user_id", "business_id", "stars")
 BUSINESS_COLUMNS = ("line_no", "business_id", "full_address", "categories")
@@ -62,8 +63,8 @@ def _write_pair(parsed: DataFrame, columns: tuple[str, ...], table_out: str,
     """
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted(parsed, *columns).write.mode("overwrite").parquet(table_out)
-        rejected(parsed).write.mode("overwrite").parquet(quarantine_out)
+        write_version(accepted(parsed, *columns), table_out)
+        write_version(rejected(parsed), quarantine_out)
     finally:
         parsed.unpersist()
 
@@ -88,9 +89,8 @@ def ingest_adjacency(spark: SparkSession, source: str, table_out: str, quarantin
     parsed = parse_friend_lines(read_lines(spark, source, fmt)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        fr.friend_sets(accepted(parsed, "user_id", "friends")) \
-            .write.mode("overwrite").parquet(table_out)
-        rejected(parsed).write.mode("overwrite").parquet(quarantine_out)
+        write_version(fr.friend_sets(accepted(parsed, "user_id", "friends")), table_out)
+        write_version(rejected(parsed), quarantine_out)
     finally:
         parsed.unpersist()
 
@@ -98,7 +98,7 @@ def ingest_adjacency(spark: SparkSession, source: str, table_out: str, quarantin
 def _run_ingest(spark: SparkSession, data_dir: str, name: str, table: str, loader) -> DataFrame:
     out = fresh_work_dir(spark, name)
     loader(spark, table_path(data_dir, table), f"{out}/table", f"{out}/quarantine", "parquet")
-    return spark.read.parquet(f"{out}/table")
+    return read_version(spark, f"{out}/table")
 
 
 def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,38 @@
+"""Tables that a rerun replaces without deleting anything.
+
+Each write goes to a new folder ``<root>/run=<time>-<id>``; only after it has succeeded
+is the run's name appended to ``<root>/_published``.  Readers take the newest published
+run, so a rerun after a stop replaces the table for readers, a half-written run is never
+seen, and no earlier files are removed by the writer (old runs can be cleared by a
+retention job).
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version of the table at ``root``; return the run name."""
+    run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{root}/run={run}")
+    df.sparkSession.createDataFrame([(run,)], "run string").write.mode("append") \
+        .parquet(f"{root}/_published")
+    return run
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """The newest published run of the table at ``root``."""
+    latest = spark.read.parquet(f"{root}/_published").agg(F.max("run")).first()[0]
+    if latest is None:
+        raise FileNotFoundError(f"no published version under {root}")
+    return latest
+
+
+def read_version(spark: SparkSession, root: str) -> DataFrame:
+    """Read the newest published version of the table at ``root``."""
+    return spark.read.parquet(f"{root}/run={latest_version(spark, root)}")

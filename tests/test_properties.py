@@ -120,3 +120,16 @@ def test_approximate_top_pairs_are_near_the_exact_top(spark, root):
         true = exact[(r.user_a, r.user_b)]
         assert true >= 0.9 * kth
         assert abs(r.mutual_count - true) <= 0.1 * true
+
+
+def test_ingest_rerun_replaces_without_duplicates(spark, root, tmp_path):
+    from circlestat.plans.ingest import ingest_reviews, typed_reviews
+    from circlestat.sources.versioned import read_version
+    source = f"{root}/sf0.001/review_lines.parquet"
+    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
+    ingest_reviews(spark, source, table, quarantine, "parquet")
+    ingest_reviews(spark, source, table, quarantine, "parquet")
+    lines = spark.read.parquet(source)
+    assert rows_of(read_version(spark, table)) == rows_of(typed_reviews(lines))
+    assert read_version(spark, quarantine).count() + read_version(spark, table).count() \
+        == lines.count()
