@@ -10,6 +10,7 @@ from circlestat.plans.ingest import adjacency, business_rejects, friend_rejects,
     review_rejects, typed_businesses, typed_reviews
 from circlestat.plans.jobs import mutual_friend_lines
 
+# Friendship and review lines below are made up for the tests.
 FRIEND_LINES = [
     "1\t2,3,10,7",
     "2\t1,3,10,7",
