@@ -150,6 +150,24 @@ def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("mutual_count"), "user_a", "user_b").limit(k)
 
 
+def closest_friends(counts: DataFrame) -> DataFrame:
+    """Per user, the reciprocal friend with the most mutual friends (smaller id on ties).
+
+    Each pair counts for both of its users.  The choice is a ``min`` over
+    ``(-mutual_count, friend_id)``, an aggregation with a map-side partial step, so a
+    user with very many pairs is reduced before the shuffle instead of being sorted in
+    one window partition.
+    """
+    ends = counts.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id"),
+                         "mutual_count").unionByName(
+        counts.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"),
+                      "mutual_count"))
+    best = ends.groupBy("user_id").agg(
+        F.min(F.struct((-F.col("mutual_count")).alias("neg_count"), "friend_id")).alias("b"))
+    return best.select("user_id", F.col("b.friend_id").alias("friend_id"),
+                       (-F.col("b.neg_count")).alias("mutual_count"))
+
+
 def count_histogram(counts: DataFrame) -> DataFrame:
     """How many pairs share each mutual-friend count."""
     return counts.groupBy("mutual_count").agg(F.count(F.lit(1)).alias("pairs"))

@@ -108,6 +108,11 @@ def top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int = 10) ->
     return mu.top_pairs(mutual_friend_counts(spark, data_dir), k)
 
 
+def closest_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user with a reciprocal friend, the friend sharing the most mutual friends."""
+    return mu.closest_friends(mutual_friend_counts(spark, data_dir))
+
+
 def mutual_friend_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reciprocal pairs share each number of mutual friends."""
     return mu.count_histogram(mutual_friend_counts(spark, data_dir))
