@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The SQL text for query ``name``."""
     return resources.files("circlestat.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
 def queries_with_sql() -> list[str]:
-    """Names of the queries that have a reference SQL file."""
+    """Names of the queries that have a DuckDB SQL file."""
     folder = resources.files("circlestat.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -1,11 +1,11 @@
-"""Every query with a reference SQL file returns the same rows and columns as DuckDB."""
+"""Every query with a DuckDB SQL file returns the same rows and columns as DuckDB."""
 
 import os
 
 import pytest
 
 from circlestat.plans import graph, ingest, jobs, reviews, streams
-from circlestat.plans.reference_sql import queries_with_sql, reference_sql
+from circlestat.plans.duckdb_sql import duckdb_sql, queries_with_sql
 from tests.conftest import duck_for, rows_of, sql_rows
 
 MODULES = (graph, reviews, ingest, jobs, streams)
@@ -20,12 +20,12 @@ def query_function(name):
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_matches_reference_sql(spark, root, dataset, name):
+def test_matches_duckdb_sql(spark, root, dataset, name):
     data_dir = f"{root}/{dataset}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {dataset} tables")
     df = query_function(name)(spark, data_dir)
     con = duck_for(data_dir)
-    expected_columns = [d[0] for d in con.execute(reference_sql(name)).description]
+    expected_columns = [d[0] for d in con.execute(duckdb_sql(name)).description]
     assert df.columns == expected_columns
-    assert rows_of(df) == sql_rows(con, reference_sql(name))
+    assert rows_of(df) == sql_rows(con, duckdb_sql(name))
