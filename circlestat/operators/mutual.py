@@ -91,17 +91,36 @@ def mutual_friend_counts_of(pairs: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.count("hit").alias("mutual_count")))
 
 
+def mutual_hits(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(user_a, user_b, candidate)`` for every mutual friend of the given pairs.
+
+    The smaller set of each pair is expanded and kept only where the candidate is in
+    the other set, by a left semi join on the unique ``(user_id, friend_id)`` key.
+    """
+    probed = _probe_side(pairs)
+    members = edges.select(F.col("user_id").alias("probe"), F.col("friend_id").alias("candidate"))
+    lookup = edges.select(F.col("user_id").alias("other"), F.col("friend_id").alias("candidate"))
+    return (probed.join(members, "probe")
+            .join(lookup, ["other", "candidate"], "left_semi")
+            .select("user_a", "user_b", "candidate"))
+
+
 def mutual_friend_lists_of(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """``(user_a, user_b, mutual_friends, mutual_count)`` for reciprocal pairs with degrees.
 
-    A pair's list holds at most its smaller degree, so no group is larger than the
-    smaller of the two friend sets.
+    Only mutual friends reach the aggregation; pairs without any get an empty list from
+    a left join with the pair table.  A pair's list holds at most its smaller degree, so
+    no group is larger than the smaller of the two friend sets.
     """
-    listed = (candidate_matches(pairs, edges)
+    listed = (mutual_hits(pairs, edges)
               .groupBy("user_a", "user_b")
-              .agg(F.array_sort(F.collect_list(F.when(F.col("hit"), F.col("candidate"))))
-                   .alias("mutual_friends")))
-    return listed.withColumn("mutual_count", F.size("mutual_friends").cast("bigint"))
+              .agg(F.array_sort(F.collect_list("candidate")).alias("mutual_friends")))
+    empty = F.array().cast("array<string>")
+    return (pairs.select("user_a", "user_b")
+            .join(listed, ["user_a", "user_b"], "left")
+            .select("user_a", "user_b",
+                    F.coalesce("mutual_friends", empty).alias("mutual_friends"))
+            .withColumn("mutual_count", F.size("mutual_friends").cast("bigint")))
 
 
 def all_mutual_friend_counts(edges: DataFrame) -> DataFrame:
