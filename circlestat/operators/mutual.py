@@ -5,9 +5,14 @@ included.  Instead of carrying both whole lists along every pair (which moves th
 squared degrees and puts a hub's list into every row of the hub), each pair is expanded
 by the members of its *smaller* set and every candidate is looked up in the larger set
 by an equi-join on ``(user_id, friend_id)``, a key that is unique in the edge table.
-The work is the sum over pairs of the smaller degree, and a pair always keeps at least
-one expanded row (its other member), so a left join yields zero counts without a
-second pass.
+The work is the sum over pairs of the smaller degree.  For counts, a pair always keeps
+at least one expanded row (its other member), so a left join yields zero counts without
+a second pass; for lists, only the mutual friends are collected and pairs without any
+get an empty list from a left join with the pair table.
+
+Hot users are handled by the shape of the plan: the lookup key is unique, a user is
+the expanded side only for pairs where its set is the smaller one, and the joins keyed
+by user are shuffled joins whose oversized partitions adaptive execution splits.
 """
 
 from __future__ import annotations
