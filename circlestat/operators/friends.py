@@ -11,6 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from circlestat.operators.joins import bounded_broadcast
+
+# Users whose sets are larger than this are "hot": their edges are never shuffled by
+# user, since one such user may hold a large share of all edges.
+HOT_DEGREE = 100_000
+
 
 def edges_or_marker(friend_lists: DataFrame) -> DataFrame:
     """Distinct ``(user_id, friend_id)``, with a null ``friend_id`` row for every user.
@@ -89,20 +95,33 @@ def reciprocal_pairs(edges: DataFrame) -> DataFrame:
             .select("user_a", "user_b"))
 
 
-def reciprocal_pairs_with_degrees(edges: DataFrame) -> DataFrame:
+def edges_with_degrees(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
+    """``(user_id, friend_id, degree)``: every edge with the size of its user's set.
+
+    Edges of hot users (degree above ``hot_degree``; at most ``edges / hot_degree`` of
+    them) meet a broadcast of the hot degrees, so they stay where they are.  Only edges
+    of the other users are shuffled by user, and no such user has more than
+    ``hot_degree`` rows.
+    """
+    deg = degrees(edges)
+    hot = bounded_broadcast(deg.filter(F.col("degree") > hot_degree))
+    hot_edges = edges.join(hot, "user_id")
+    cold_edges = (edges.join(hot.select("user_id"), "user_id", "left_anti")
+                  .join(deg.filter(F.col("degree") <= hot_degree), "user_id"))
+    return hot_edges.unionByName(cold_edges).select("user_id", "friend_id", "degree")
+
+
+def reciprocal_pairs_with_degrees(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Reciprocal pairs with the set sizes of both users: ``degree_a``, ``degree_b``.
 
-    The degree is attached to each edge first (a join on ``user_id`` whose build side
-    has one row per user), so that the pair aggregation carries it along without
-    joining the degree table twice.
+    The degree travels with each edge into the pair aggregation, which is keyed by the
+    pair and therefore free of hot keys.  Self-listings are not filtered out first: a
+    filter on the edge columns would be pushed below the edge table's distinct and stop
+    Spark from reusing that shuffle across the branches of the plan.  A self-listing
+    only ever sets one direction, so the null check on both degrees drops it.
     """
     u, f = F.col("user_id"), F.col("friend_id")
-    # Self-listings are not filtered out here: a filter on the edge columns would be
-    # pushed below the edge table's distinct and stop Spark from reusing that shuffle
-    # across the branches of the plan.  A self-listing only ever sets one direction, so
-    # the null check on both degrees drops it.
-    with_degree = edges.join(degrees(edges), "user_id")
-    keyed = with_degree.select(
+    keyed = edges_with_degrees(edges, hot_degree).select(
         F.least(u, f).alias("user_a"), F.greatest(u, f).alias("user_b"),
         (u < f).alias("forward"), "degree")
     pairs = keyed.groupBy("user_a", "user_b").agg(

@@ -20,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circlestat.operators.friends import degrees, reciprocal_pairs_with_degrees
-from circlestat.operators.joins import semi_join
+from circlestat.operators.friends import (
+    HOT_DEGREE, degrees, edges_with_degrees, reciprocal_pairs_with_degrees,
+)
+from circlestat.operators.joins import bounded_broadcast, semi_join
 from circlestat.session import cut_lineage
 
 # Sampling resolution of the approximate counts.
@@ -69,55 +71,82 @@ def _probe_side(pairs: DataFrame) -> DataFrame:
         F.least("degree_a", "degree_b").alias("small_degree"))
 
 
-def candidate_matches(pairs: DataFrame, edges: DataFrame,
-                      sample_rate: Column | None = None) -> DataFrame:
-    """``(user_a, user_b, candidate, hit)`` for reciprocal pairs with degrees.
+def sample_rate(degree: Column, sample_up_to: int) -> Column:
+    """Share of a set's members kept when at most ``sample_up_to`` should remain."""
+    return F.least(F.lit(1.0), F.lit(float(sample_up_to)) / degree)
 
-    ``candidate`` runs over the smaller set; ``hit`` is true when it is also in the
-    other set and null otherwise.  ``sample_rate``, a column over the probed pairs,
-    keeps a hash-chosen share of the candidates (used by the approximate counts).
+
+def expand_smaller_sets(pairs: DataFrame, edges: DataFrame, hot_degree: int = HOT_DEGREE,
+                        sample_up_to: int | None = None) -> DataFrame:
+    """``(user_a, user_b, other, candidate, small_degree)``: each pair with every member of
+    its smaller set.
+
+    Pairs whose smaller set is small are joined with the edges of small-set users by a
+    shuffle on the user.  A pair whose smaller set is hot joins two hot users; there are
+    few such pairs, so they are broadcast to the hot users' edges, which are not moved.
+
+    With ``sample_up_to``, a user's members are thinned to a fixed-hash share
+    ``sample_up_to / degree`` before the join; the share depends only on the user's own
+    degree, so the work saved is real and every pair probed through that user sees the
+    same sample.
     """
     probed = _probe_side(pairs)
-    members = edges.select(F.col("user_id").alias("probe"), F.col("friend_id").alias("candidate"))
-    expanded = probed.join(members, "probe")
-    if sample_rate is not None:
-        expanded = expanded.withColumn("rate", sample_rate).filter(
+    members = edges_with_degrees(edges, hot_degree).select(
+        F.col("user_id").alias("probe"), F.col("friend_id").alias("candidate"), "degree")
+    if sample_up_to is not None:
+        members = members.filter(
             F.pmod(F.xxhash64("candidate"), F.lit(_SAMPLE_BUCKETS))
-            < F.col("rate") * _SAMPLE_BUCKETS)
+            < sample_rate(F.col("degree"), sample_up_to) * _SAMPLE_BUCKETS)
+    cold = (probed.filter(F.col("small_degree") <= hot_degree)
+            .join(members.filter(F.col("degree") <= hot_degree).drop("degree"), "probe"))
+    hot_pairs = bounded_broadcast(probed.filter(F.col("small_degree") > hot_degree))
+    hot = members.filter(F.col("degree") > hot_degree).drop("degree").join(hot_pairs, "probe")
+    columns = ["user_a", "user_b", "other", "candidate", "small_degree"]
+    return cold.select(*columns).unionByName(hot.select(*columns))
+
+
+def candidate_matches(pairs: DataFrame, edges: DataFrame, hot_degree: int = HOT_DEGREE,
+                      sample_up_to: int | None = None) -> DataFrame:
+    """``(user_a, user_b, small_degree, candidate, hit)`` for reciprocal pairs with degrees.
+
+    ``candidate`` runs over the smaller set (or its sample); ``hit`` is true when it is
+    also in the other set and null otherwise.
+    """
+    expanded = expand_smaller_sets(pairs, edges, hot_degree, sample_up_to)
     lookup = edges.select(F.col("user_id").alias("other"), F.col("friend_id").alias("candidate"),
                           F.lit(True).alias("hit"))
     return expanded.join(lookup, ["other", "candidate"], "left")
 
 
-def mutual_friend_counts_of(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+def mutual_friend_counts_of(pairs: DataFrame, edges: DataFrame,
+                            hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_a, user_b, mutual_count)`` for reciprocal pairs with degrees."""
-    return (candidate_matches(pairs, edges)
+    return (candidate_matches(pairs, edges, hot_degree)
             .groupBy("user_a", "user_b")
             .agg(F.count("hit").alias("mutual_count")))
 
 
-def mutual_hits(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+def mutual_hits(pairs: DataFrame, edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_a, user_b, candidate)`` for every mutual friend of the given pairs.
 
     The smaller set of each pair is expanded and kept only where the candidate is in
     the other set, by a left semi join on the unique ``(user_id, friend_id)`` key.
     """
-    probed = _probe_side(pairs)
-    members = edges.select(F.col("user_id").alias("probe"), F.col("friend_id").alias("candidate"))
     lookup = edges.select(F.col("user_id").alias("other"), F.col("friend_id").alias("candidate"))
-    return (probed.join(members, "probe")
+    return (expand_smaller_sets(pairs, edges, hot_degree)
             .join(lookup, ["other", "candidate"], "left_semi")
             .select("user_a", "user_b", "candidate"))
 
 
-def mutual_friend_lists_of(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+def mutual_friend_lists_of(pairs: DataFrame, edges: DataFrame,
+                           hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_a, user_b, mutual_friends, mutual_count)`` for reciprocal pairs with degrees.
 
     Only mutual friends reach the aggregation; pairs without any get an empty list from
     a left join with the pair table.  A pair's list holds at most its smaller degree, so
     no group is larger than the smaller of the two friend sets.
     """
-    listed = (mutual_hits(pairs, edges)
+    listed = (mutual_hits(pairs, edges, hot_degree)
               .groupBy("user_a", "user_b")
               .agg(F.array_sort(F.collect_list("candidate")).alias("mutual_friends")))
     empty = F.array().cast("array<string>")
@@ -128,14 +157,16 @@ def mutual_friend_lists_of(pairs: DataFrame, edges: DataFrame) -> DataFrame:
             .withColumn("mutual_count", F.size("mutual_friends").cast("bigint")))
 
 
-def all_mutual_friend_counts(edges: DataFrame) -> DataFrame:
+def all_mutual_friend_counts(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Mutual-friend counts of every reciprocal pair, zero included."""
-    return mutual_friend_counts_of(reciprocal_pairs_with_degrees(edges), edges)
+    return mutual_friend_counts_of(reciprocal_pairs_with_degrees(edges, hot_degree), edges,
+                                   hot_degree)
 
 
-def all_mutual_friend_lists(edges: DataFrame) -> DataFrame:
+def all_mutual_friend_lists(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Mutual-friend lists of every reciprocal pair, empty lists included."""
-    return mutual_friend_lists_of(reciprocal_pairs_with_degrees(edges), edges)
+    return mutual_friend_lists_of(reciprocal_pairs_with_degrees(edges, hot_degree), edges,
+                                  hot_degree)
 
 
 def edges_of_users(edges: DataFrame, users: DataFrame, materialize: bool = True) -> DataFrame:
@@ -197,24 +228,24 @@ def count_histogram(counts: DataFrame) -> DataFrame:
     return counts.groupBy("mutual_count").agg(F.count(F.lit(1)).alias("pairs"))
 
 
-def approx_mutual_friend_counts(edges: DataFrame, exact_up_to: int = 4096) -> DataFrame:
+def approx_mutual_friend_counts(edges: DataFrame, exact_up_to: int = 4096,
+                                hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Estimated mutual-friend counts of every reciprocal pair.
 
     A pair whose smaller set has at most ``exact_up_to`` members is counted exactly.
     For larger pairs a fixed hash of the candidate ID keeps a share
-    ``exact_up_to / smaller degree`` of the candidates (the same IDs for every pair),
-    and the hits are scaled back up.  With ``r`` the kept share and ``c`` the true
-    count the relative standard error is ``sqrt((1 - r) / (r * c))``; the work per pair
-    is at most about ``exact_up_to`` lookups however large the sets grow.
+    ``r = exact_up_to / smaller degree`` of the smaller set before it is expanded, and the
+    hits are scaled back up by ``1 / r``.  With ``c`` the true count the relative standard
+    error is ``sqrt((1 - r) / (r * c))``; the work per pair is at most about
+    ``exact_up_to`` lookups however large the sets grow.
     """
-    pairs = reciprocal_pairs_with_degrees(edges)
-    rate = F.least(F.lit(1.0), F.lit(float(exact_up_to)) / F.col("small_degree"))
-    sampled = (candidate_matches(pairs, edges, sample_rate=rate)
+    pairs = reciprocal_pairs_with_degrees(edges, hot_degree)
+    sampled = (candidate_matches(pairs, edges, hot_degree, sample_up_to=exact_up_to)
                .groupBy("user_a", "user_b")
-               .agg(F.count("hit").alias("hits"), F.first("rate").alias("rate")))
-    estimate = F.round(F.col("hits") / F.col("rate")).cast("bigint")
+               .agg(F.count("hit").alias("hits"), F.first("small_degree").alias("small_degree")))
+    estimate = F.round(F.col("hits") / sample_rate(F.col("small_degree"), exact_up_to))
     return (pairs.select("user_a", "user_b")
-            .join(sampled.select("user_a", "user_b", estimate.alias("mutual_count")),
+            .join(sampled.select("user_a", "user_b", estimate.cast("bigint").alias("mutual_count")),
                   ["user_a", "user_b"], "left")
             .select("user_a", "user_b",
                     F.coalesce("mutual_count", F.lit(0)).cast("bigint").alias("mutual_count")))

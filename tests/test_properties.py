@@ -133,3 +133,14 @@ def test_ingest_rerun_replaces_without_duplicates(spark, root, tmp_path):
     assert rows_of(read_version(spark, table)) == rows_of(typed_reviews(lines))
     assert read_version(spark, quarantine).count() + read_version(spark, table).count() \
         == lines.count()
+
+
+def test_hot_user_paths_give_the_same_results(spark, root):
+    """With a tiny threshold most users count as hot and take the broadcast paths."""
+    edges = fr.friend_edges(load_table(spark, f"{root}/odd", "friend_lists"))
+    assert rows_of(mu.all_mutual_friend_counts(edges, hot_degree=20)) == \
+        rows_of(mu.all_mutual_friend_counts(edges))
+    assert rows_of(mu.all_mutual_friend_lists(edges, hot_degree=20)) == \
+        rows_of(mu.all_mutual_friend_lists(edges))
+    assert rows_of(mu.approx_mutual_friend_counts(edges, exact_up_to=10**6, hot_degree=20)) \
+        == rows_of(mu.all_mutual_friend_counts(edges))
