@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circlestat.operators.joins import bounded_broadcast
+from circlestat.operators.joins import DEFAULT_BROADCAST_ROWS
 
 # Users whose sets are larger than this are "hot": their edges are never shuffled by
 # user, since one such user may hold a large share of all edges.
@@ -95,23 +95,41 @@ def reciprocal_pairs(edges: DataFrame) -> DataFrame:
             .select("user_a", "user_b"))
 
 
-def edges_with_degrees(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
+def hot_users(edges: DataFrame, hot_degree: int = HOT_DEGREE,
+              max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame | None, int]:
+    """Users with more than ``hot_degree`` friends, ready to broadcast, and their number.
+
+    There are at most ``edges / hot_degree`` of them.  One small job counts them (it
+    stops after ``max_rows + 1``).  ``(None, 0)`` means there are none; ``(None, n)``
+    with ``n > max_rows`` means too many to broadcast, and the plans fall back to
+    shuffled joins whose oversized partitions adaptive execution splits.
+    """
+    hot = degrees(edges).filter(F.col("degree") > hot_degree)
+    n = hot.limit(max_rows + 1).count()
+    if n == 0 or n > max_rows:
+        return None, n
+    return F.broadcast(hot), n
+
+
+def edges_with_degrees(edges: DataFrame, hot: DataFrame | None = None,
+                       hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_id, friend_id, degree)``: every edge with the size of its user's set.
 
-    Edges of hot users (degree above ``hot_degree``; at most ``edges / hot_degree`` of
-    them) meet a broadcast of the hot degrees, so they stay where they are.  Only edges
-    of the other users are shuffled by user, and no such user has more than
-    ``hot_degree`` rows.
+    With ``hot`` (the broadcast from :func:`hot_users`), edges of hot users meet the
+    broadcast and stay where they are; only edges of the other users are shuffled by
+    user, and none of those users has more than ``hot_degree`` rows.
     """
     deg = degrees(edges)
-    hot = bounded_broadcast(deg.filter(F.col("degree") > hot_degree))
+    if hot is None:
+        return edges.join(deg, "user_id").select("user_id", "friend_id", "degree")
     hot_edges = edges.join(hot, "user_id")
     cold_edges = (edges.join(hot.select("user_id"), "user_id", "left_anti")
                   .join(deg.filter(F.col("degree") <= hot_degree), "user_id"))
     return hot_edges.unionByName(cold_edges).select("user_id", "friend_id", "degree")
 
 
-def reciprocal_pairs_with_degrees(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
+def reciprocal_pairs_with_degrees(edges: DataFrame, hot: DataFrame | None = None,
+                                  hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Reciprocal pairs with the set sizes of both users: ``degree_a``, ``degree_b``.
 
     The degree travels with each edge into the pair aggregation, which is keyed by the
@@ -121,7 +139,7 @@ def reciprocal_pairs_with_degrees(edges: DataFrame, hot_degree: int = HOT_DEGREE
     only ever sets one direction, so the null check on both degrees drops it.
     """
     u, f = F.col("user_id"), F.col("friend_id")
-    keyed = edges_with_degrees(edges, hot_degree).select(
+    keyed = edges_with_degrees(edges, hot, hot_degree).select(
         F.least(u, f).alias("user_a"), F.greatest(u, f).alias("user_b"),
         (u < f).alias("forward"), "degree")
     pairs = keyed.groupBy("user_a", "user_b").agg(

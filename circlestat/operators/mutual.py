@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from circlestat.operators.friends import (
-    HOT_DEGREE, degrees, edges_with_degrees, reciprocal_pairs_with_degrees,
+    HOT_DEGREE, degrees, edges_with_degrees, hot_users, reciprocal_pairs_with_degrees,
 )
-from circlestat.operators.joins import bounded_broadcast, semi_join
+from circlestat.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join
 from circlestat.session import cut_lineage
 
 # Sampling resolution of the approximate counts.
@@ -76,14 +76,18 @@ def sample_rate(degree: Column, sample_up_to: int) -> Column:
     return F.least(F.lit(1.0), F.lit(float(sample_up_to)) / degree)
 
 
-def expand_smaller_sets(pairs: DataFrame, edges: DataFrame, hot_degree: int = HOT_DEGREE,
+def expand_smaller_sets(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,
+                        n_hot: int = 0, hot_degree: int = HOT_DEGREE,
                         sample_up_to: int | None = None) -> DataFrame:
     """``(user_a, user_b, other, candidate, small_degree)``: each pair with every member of
     its smaller set.
 
-    Pairs whose smaller set is small are joined with the edges of small-set users by a
-    shuffle on the user.  A pair whose smaller set is hot joins two hot users; there are
-    few such pairs, so they are broadcast to the hot users' edges, which are not moved.
+    Without hot users this is one join on the smaller set's user.  With hot users
+    (``hot`` and ``n_hot`` from :func:`circlestat.operators.friends.hot_users`), pairs whose
+    smaller set is small are joined with the edges of small-set users by a shuffle on the
+    user, and a pair whose smaller set is hot, which joins two hot users, is broadcast to
+    the hot users' edges, which are not moved.  There are at most ``n_hot * (n_hot - 1) / 2``
+    such pairs, so they are broadcast only when that bound is within the broadcast limit.
 
     With ``sample_up_to``, a user's members are thinned to a fixed-hash share
     ``sample_up_to / degree`` before the join; the share depends only on the user's own
@@ -91,62 +95,68 @@ def expand_smaller_sets(pairs: DataFrame, edges: DataFrame, hot_degree: int = HO
     same sample.
     """
     probed = _probe_side(pairs)
-    members = edges_with_degrees(edges, hot_degree).select(
+    members = edges_with_degrees(edges, hot, hot_degree).select(
         F.col("user_id").alias("probe"), F.col("friend_id").alias("candidate"), "degree")
     if sample_up_to is not None:
         members = members.filter(
             F.pmod(F.xxhash64("candidate"), F.lit(_SAMPLE_BUCKETS))
             < sample_rate(F.col("degree"), sample_up_to) * _SAMPLE_BUCKETS)
+    columns = ["user_a", "user_b", "other", "candidate", "small_degree"]
+    if hot is None:
+        return probed.join(members.drop("degree"), "probe").select(*columns)
     cold = (probed.filter(F.col("small_degree") <= hot_degree)
             .join(members.filter(F.col("degree") <= hot_degree).drop("degree"), "probe"))
-    hot_pairs = bounded_broadcast(probed.filter(F.col("small_degree") > hot_degree))
-    hot = members.filter(F.col("degree") > hot_degree).drop("degree").join(hot_pairs, "probe")
-    columns = ["user_a", "user_b", "other", "candidate", "small_degree"]
-    return cold.select(*columns).unionByName(hot.select(*columns))
+    hot_pairs = probed.filter(F.col("small_degree") > hot_degree)
+    if n_hot * (n_hot - 1) // 2 <= DEFAULT_BROADCAST_ROWS:
+        hot_pairs = F.broadcast(hot_pairs)
+    hot_side = members.filter(F.col("degree") > hot_degree).drop("degree").join(hot_pairs, "probe")
+    return cold.select(*columns).unionByName(hot_side.select(*columns))
 
 
-def candidate_matches(pairs: DataFrame, edges: DataFrame, hot_degree: int = HOT_DEGREE,
+def candidate_matches(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,
+                      n_hot: int = 0, hot_degree: int = HOT_DEGREE,
                       sample_up_to: int | None = None) -> DataFrame:
     """``(user_a, user_b, small_degree, candidate, hit)`` for reciprocal pairs with degrees.
 
     ``candidate`` runs over the smaller set (or its sample); ``hit`` is true when it is
     also in the other set and null otherwise.
     """
-    expanded = expand_smaller_sets(pairs, edges, hot_degree, sample_up_to)
+    expanded = expand_smaller_sets(pairs, edges, hot, n_hot, hot_degree, sample_up_to)
     lookup = edges.select(F.col("user_id").alias("other"), F.col("friend_id").alias("candidate"),
                           F.lit(True).alias("hit"))
     return expanded.join(lookup, ["other", "candidate"], "left")
 
 
-def mutual_friend_counts_of(pairs: DataFrame, edges: DataFrame,
-                            hot_degree: int = HOT_DEGREE) -> DataFrame:
+def mutual_friend_counts_of(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,
+                            n_hot: int = 0, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_a, user_b, mutual_count)`` for reciprocal pairs with degrees."""
-    return (candidate_matches(pairs, edges, hot_degree)
+    return (candidate_matches(pairs, edges, hot, n_hot, hot_degree)
             .groupBy("user_a", "user_b")
             .agg(F.count("hit").alias("mutual_count")))
 
 
-def mutual_hits(pairs: DataFrame, edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
+def mutual_hits(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,
+                n_hot: int = 0, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_a, user_b, candidate)`` for every mutual friend of the given pairs.
 
     The smaller set of each pair is expanded and kept only where the candidate is in
     the other set, by a left semi join on the unique ``(user_id, friend_id)`` key.
     """
     lookup = edges.select(F.col("user_id").alias("other"), F.col("friend_id").alias("candidate"))
-    return (expand_smaller_sets(pairs, edges, hot_degree)
+    return (expand_smaller_sets(pairs, edges, hot, n_hot, hot_degree)
             .join(lookup, ["other", "candidate"], "left_semi")
             .select("user_a", "user_b", "candidate"))
 
 
-def mutual_friend_lists_of(pairs: DataFrame, edges: DataFrame,
-                           hot_degree: int = HOT_DEGREE) -> DataFrame:
+def mutual_friend_lists_of(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,
+                           n_hot: int = 0, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_a, user_b, mutual_friends, mutual_count)`` for reciprocal pairs with degrees.
 
     Only mutual friends reach the aggregation; pairs without any get an empty list from
     a left join with the pair table.  A pair's list holds at most its smaller degree, so
     no group is larger than the smaller of the two friend sets.
     """
-    listed = (mutual_hits(pairs, edges, hot_degree)
+    listed = (mutual_hits(pairs, edges, hot, n_hot, hot_degree)
               .groupBy("user_a", "user_b")
               .agg(F.array_sort(F.collect_list("candidate")).alias("mutual_friends")))
     empty = F.array().cast("array<string>")
@@ -159,14 +169,16 @@ def mutual_friend_lists_of(pairs: DataFrame, edges: DataFrame,
 
 def all_mutual_friend_counts(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Mutual-friend counts of every reciprocal pair, zero included."""
-    return mutual_friend_counts_of(reciprocal_pairs_with_degrees(edges, hot_degree), edges,
-                                   hot_degree)
+    hot, n_hot = hot_users(edges, hot_degree)
+    pairs = reciprocal_pairs_with_degrees(edges, hot, hot_degree)
+    return mutual_friend_counts_of(pairs, edges, hot, n_hot, hot_degree)
 
 
 def all_mutual_friend_lists(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Mutual-friend lists of every reciprocal pair, empty lists included."""
-    return mutual_friend_lists_of(reciprocal_pairs_with_degrees(edges, hot_degree), edges,
-                                  hot_degree)
+    hot, n_hot = hot_users(edges, hot_degree)
+    pairs = reciprocal_pairs_with_degrees(edges, hot, hot_degree)
+    return mutual_friend_lists_of(pairs, edges, hot, n_hot, hot_degree)
 
 
 def edges_of_users(edges: DataFrame, users: DataFrame, materialize: bool = True) -> DataFrame:
@@ -239,8 +251,9 @@ def approx_mutual_friend_counts(edges: DataFrame, exact_up_to: int = 4096,
     error is ``sqrt((1 - r) / (r * c))``; the work per pair is at most about
     ``exact_up_to`` lookups however large the sets grow.
     """
-    pairs = reciprocal_pairs_with_degrees(edges, hot_degree)
-    sampled = (candidate_matches(pairs, edges, hot_degree, sample_up_to=exact_up_to)
+    hot, n_hot = hot_users(edges, hot_degree)
+    pairs = reciprocal_pairs_with_degrees(edges, hot, hot_degree)
+    sampled = (candidate_matches(pairs, edges, hot, n_hot, hot_degree, sample_up_to=exact_up_to)
                .groupBy("user_a", "user_b")
                .agg(F.count("hit").alias("hits"), F.first("small_degree").alias("small_degree")))
     estimate = F.round(F.col("hits") / sample_rate(F.col("small_degree"), exact_up_to))
