@@ -194,7 +194,8 @@ def edges_of_users(edges: DataFrame, users: DataFrame, materialize: bool = True)
 
 
 def mutual_friends_for_requests(requests: DataFrame, edges: DataFrame,
-                                materialize: bool = True) -> DataFrame:
+                                materialize: bool = True,
+                                hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Mutual friends of each distinct requested pair that is reciprocal.
 
     ``requests`` has ``user_a`` and ``user_b`` in any order, repeats allowed; a null
@@ -205,7 +206,9 @@ def mutual_friends_for_requests(requests: DataFrame, edges: DataFrame,
         pairs.select(F.col("user_b").alias("user_id")))
     local = edges_of_users(edges, users, materialize)
     reciprocal = reciprocal_among(pairs, local)
-    return mutual_friend_lists_of(attach_degrees(reciprocal, local), local)
+    hot, n_hot = hot_users(local, hot_degree)
+    return mutual_friend_lists_of(attach_degrees(reciprocal, local), local, hot, n_hot,
+                                  hot_degree)
 
 
 def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -96,7 +96,8 @@ def mutual_friends_of_user(spark: SparkSession, data_dir: str, user: str = "0")
     local = mu.edges_of_users(edges, users)
     pairs = others.select(F.least(F.lit(user), F.col("other")).alias("user_a"),
                           F.greatest(F.lit(user), F.col("other")).alias("user_b"))
-    lists = mu.mutual_friend_lists_of(mu.attach_degrees(pairs, local), local)
+    hot, n_hot = fr.hot_users(local)
+    lists = mu.mutual_friend_lists_of(mu.attach_degrees(pairs, local), local, hot, n_hot)
     return lists.select(
         F.when(F.col("user_a") == user, F.col("user_b")).otherwise(F.col("user_a"))
         .alias("friend_id"),

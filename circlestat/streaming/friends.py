@@ -64,7 +64,8 @@ def update_counts(batch: DataFrame, batch_id: int, output: str,
                 F.greatest("user_id", "friend_id").alias("user_b"))
         .distinct(),
         edges)
-    counts = mu.mutual_friend_counts_of(mu.attach_degrees(pairs, edges), edges)
+    hot, n_hot = fr.hot_users(edges)
+    counts = mu.mutual_friend_counts_of(mu.attach_degrees(pairs, edges), edges, hot, n_hot)
     append_batch(counts, counts_root, batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact(spark, counts_root, ["user_a", "user_b"], ["mutual_count"], batch_id)

@@ -144,3 +144,11 @@ def test_hot_user_paths_give_the_same_results(spark, root):
         rows_of(mu.all_mutual_friend_lists(edges))
     assert rows_of(mu.approx_mutual_friend_counts(edges, exact_up_to=10**6, hot_degree=20)) \
         == rows_of(mu.all_mutual_friend_counts(edges))
+
+
+def test_requested_pairs_with_hot_users(spark, root):
+    data = f"{root}/odd"
+    edges = fr.friend_edges(load_table(spark, data, "friend_lists"))
+    requests = load_table(spark, data, "pair_requests")
+    assert rows_of(mu.mutual_friends_for_requests(requests, edges, hot_degree=20)) == \
+        rows_of(mu.mutual_friends_for_requests(requests, edges))
