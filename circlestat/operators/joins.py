@@ -23,5 +23,18 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 
 def semi_join(big: DataFrame, keys: DataFrame, on: str | list[str],
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``big`` with a match in ``keys``; repeated keys never multiply a row."""
-    return big.join(bounded_broadcast(keys, max_broadcast_rows), on, "left_semi")
+    """Rows of ``big`` with a match in ``keys``; repeated keys never multiply a row.
+
+    When the distinct keys fit the broadcast limit they are broadcast and ``big`` is not
+    shuffled.  Otherwise ``big`` is joined with the keys as they are, without a
+    ``distinct``: a semi join ignores repeats, and with a plain shuffle on both sides
+    adaptive execution can split the partition of a key that holds a large share of
+    ``big`` (a hot business, say) across several tasks.
+    """
+    names = [on] if isinstance(on, str) else list(on)
+    distinct_keys = keys.select(*names).distinct()
+    if distinct_keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        joined = big.join(F.broadcast(distinct_keys), names, "left_semi")
+    else:
+        joined = big.join(keys.select(*names), names, "left_semi")
+    return joined.select(*big.columns)

@@ -189,7 +189,7 @@ def edges_of_users(edges: DataFrame, users: DataFrame, materialize: bool = True)
     small.  ``materialize`` writes the cut-down edges to the checkpoint folder once, so
     the several joins that follow read them instead of re-deriving them from the input.
     """
-    local = semi_join(edges, users.distinct(), "user_id").select("user_id", "friend_id")
+    local = semi_join(edges, users, "user_id").select("user_id", "friend_id")
     return cut_lineage(local) if materialize else local
 
 

@@ -101,8 +101,8 @@ def reviews_in_locality(reviews: DataFrame, listings: DataFrame,
                         locality: str = DEFAULT_LOCALITY,
                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Valid reviews of businesses in the locality, never multiplied by listing rows."""
-    ids = locality_business_ids(listings, locality)
     rated = valid_reviews(reviews)
+    ids = locality_listings(listings, locality).select("business_id")
     return semi_join(rated, ids, "business_id", max_broadcast_rows).select(*rated.columns)
 
 
@@ -137,8 +137,8 @@ def ratings_by_user(user_ratings: DataFrame) -> DataFrame:
 def listed_reviews(reviews: DataFrame, listings: DataFrame,
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Review rows whose business has a listing row, each kept once."""
-    ids = listings.select("business_id").distinct()
-    return semi_join(reviews, ids, "business_id", max_broadcast_rows).select(*reviews.columns)
+    return semi_join(reviews, listings.select("business_id"), "business_id",
+                     max_broadcast_rows).select(*reviews.columns)
 
 
 def rated_with_details(reviews: DataFrame, listings: DataFrame) -> DataFrame:

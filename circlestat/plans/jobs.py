@@ -149,7 +149,7 @@ def run_top_rated_in_locality_job(spark: SparkSession, reviews_source: str,
     reviews = _valid_review_lines(spark, reviews_source, fmt)
     listings = _business_rows(spark, businesses_source, fmt)
     local = rt.locality_listings(listings, locality)
-    averages = rt.average_ratings(semi_join(reviews, local.select("business_id").distinct(),
+    averages = rt.average_ratings(semi_join(reviews, local.select("business_id"),
                                             "business_id"))
     ranked = rt.with_details(rt.top_by_rating(averages, k), local)
     lines = detail_lines(ranked).coalesce(1).sortWithinPartitions("business_id")
@@ -167,8 +167,7 @@ def run_ratings_in_locality_job(spark: SparkSession, reviews_source: str,
     """
     reviews = _valid_review_lines(spark, reviews_source, fmt)
     listings = _business_rows(spark, businesses_source, fmt)
-    ids = listings.filter(address_matches(F.col("full_address"), locality)) \
-        .select("business_id").distinct()
+    ids = listings.filter(address_matches(F.col("full_address"), locality)).select("business_id")
     local = semi_join(reviews, ids, "business_id")
     lines = (local.orderBy("user_id", "rating", "line_no")
              .select(F.concat_ws("\t", F.col("user_id"), format_double(F.col("rating")))

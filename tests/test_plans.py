@@ -43,3 +43,36 @@ def test_no_plan_evaluates_python(spark, root):
                reviews.locality_ratings_by_user(spark, data)):
         text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_semi_join_fallback_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+    from circlestat.operators.joins import semi_join
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up reviews: one business holds a third of them.
+        reviews = spark.range(300000).select(
+            F.when(F.col("id") % 3 == 0, F.lit("hot"))
+            .otherwise((F.col("id") % 5000).cast("string")).alias("business_id"),
+            F.col("id").alias("review_id")).repartition(8)
+        listings = spark.range(5000).select(F.col("id").cast("string").alias("business_id")) \
+            .union(spark.createDataFrame([("hot",)], "business_id string"))
+        out = semi_join(reviews, listings, "business_id", max_broadcast_rows=10)
+        assert len(out.collect()) == 300000
+        assert "SortMergeJoin(skew=true)" in plan_text(out)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -152,3 +152,14 @@ def test_requested_pairs_with_hot_users(spark, root):
     requests = load_table(spark, data, "pair_requests")
     assert rows_of(mu.mutual_friends_for_requests(requests, edges, hot_degree=20)) == \
         rows_of(mu.mutual_friends_for_requests(requests, edges))
+
+
+def test_semi_join_fallback_matches_broadcast(spark, root):
+    from circlestat.operators.joins import semi_join
+    data = f"{root}/odd"
+    revs = load_table(spark, data, "business_reviews")
+    listings = load_table(spark, data, "business_listings")
+    broadcast = semi_join(revs, listings.select("business_id"), "business_id")
+    shuffled = semi_join(revs, listings.select("business_id"), "business_id",
+                         max_broadcast_rows=1)
+    assert rows_of(broadcast) == rows_of(shuffled)
