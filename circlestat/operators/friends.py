@@ -111,6 +111,29 @@ def hot_users(edges: DataFrame, hot_degree: int = HOT_DEGREE,
     return F.broadcast(hot), n
 
 
+def hot_users_of_lists(friend_lists: DataFrame, hot_degree: int = HOT_DEGREE,
+                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame | None, int]:
+    """:func:`hot_users` for raw ``(user_id, friends)`` rows, usually without exploding.
+
+    A user's degree is at most the total length of its raw lists, which one aggregation
+    with a map-side partial step gives without exploding any list.  When no user's total
+    exceeds ``hot_degree`` there is provably no hot user; otherwise the exact degrees are
+    counted for the users above the bound only.
+    """
+    bound = (friend_lists
+             .groupBy("user_id")
+             .agg(F.sum(F.coalesce(F.size("friends"), F.lit(0))).alias("bound"))
+             .filter(F.col("bound") > hot_degree)
+             .select("user_id"))
+    n = bound.limit(max_rows + 1).count()
+    if n == 0:
+        return None, 0
+    if n > max_rows:
+        return hot_users(friend_edges(friend_lists), hot_degree, max_rows)
+    candidates = friend_lists.join(F.broadcast(bound), "user_id", "left_semi")
+    return hot_users(friend_edges(candidates), hot_degree, max_rows)
+
+
 def edges_with_degrees(edges: DataFrame, hot: DataFrame | None = None,
                        hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_id, friend_id, degree)``: every edge with the size of its user's set.

@@ -95,13 +95,17 @@ def expand_smaller_sets(pairs: DataFrame, edges: DataFrame, hot: DataFrame | Non
     same sample.
     """
     probed = _probe_side(pairs)
+    columns = ["user_a", "user_b", "other", "candidate", "small_degree"]
+    if hot is None and sample_up_to is None:
+        members = edges.select(F.col("user_id").alias("probe"),
+                               F.col("friend_id").alias("candidate"))
+        return probed.join(members, "probe").select(*columns)
     members = edges_with_degrees(edges, hot, hot_degree).select(
         F.col("user_id").alias("probe"), F.col("friend_id").alias("candidate"), "degree")
     if sample_up_to is not None:
         members = members.filter(
             F.pmod(F.xxhash64("candidate"), F.lit(_SAMPLE_BUCKETS))
             < sample_rate(F.col("degree"), sample_up_to) * _SAMPLE_BUCKETS)
-    columns = ["user_a", "user_b", "other", "candidate", "small_degree"]
     if hot is None:
         return probed.join(members.drop("degree"), "probe").select(*columns)
     cold = (probed.filter(F.col("small_degree") <= hot_degree)
@@ -167,16 +171,23 @@ def mutual_friend_lists_of(pairs: DataFrame, edges: DataFrame, hot: DataFrame |
             .withColumn("mutual_count", F.size("mutual_friends").cast("bigint")))
 
 
-def all_mutual_friend_counts(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
-    """Mutual-friend counts of every reciprocal pair, zero included."""
-    hot, n_hot = hot_users(edges, hot_degree)
+def all_mutual_friend_counts(edges: DataFrame, hot_degree: int = HOT_DEGREE,
+                             hot: tuple[DataFrame | None, int] | None = None) -> DataFrame:
+    """Mutual-friend counts of every reciprocal pair, zero included.
+
+    ``hot`` is the result of a hot-user check already made (for instance the cheap
+    :func:`circlestat.operators.friends.hot_users_of_lists`); without it the edges are
+    checked.
+    """
+    hot, n_hot = hot if hot is not None else hot_users(edges, hot_degree)
     pairs = reciprocal_pairs_with_degrees(edges, hot, hot_degree)
     return mutual_friend_counts_of(pairs, edges, hot, n_hot, hot_degree)
 
 
-def all_mutual_friend_lists(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
+def all_mutual_friend_lists(edges: DataFrame, hot_degree: int = HOT_DEGREE,
+                            hot: tuple[DataFrame | None, int] | None = None) -> DataFrame:
     """Mutual-friend lists of every reciprocal pair, empty lists included."""
-    hot, n_hot = hot_users(edges, hot_degree)
+    hot, n_hot = hot if hot is not None else hot_users(edges, hot_degree)
     pairs = reciprocal_pairs_with_degrees(edges, hot, hot_degree)
     return mutual_friend_lists_of(pairs, edges, hot, n_hot, hot_degree)
 
@@ -244,7 +255,8 @@ def count_histogram(counts: DataFrame) -> DataFrame:
 
 
 def approx_mutual_friend_counts(edges: DataFrame, exact_up_to: int = 4096,
-                                hot_degree: int = HOT_DEGREE) -> DataFrame:
+                                hot_degree: int = HOT_DEGREE,
+                                hot: tuple[DataFrame | None, int] | None = None) -> DataFrame:
     """Estimated mutual-friend counts of every reciprocal pair.
 
     A pair whose smaller set has at most ``exact_up_to`` members is counted exactly.
@@ -254,7 +266,7 @@ def approx_mutual_friend_counts(edges: DataFrame, exact_up_to: int = 4096,
     error is ``sqrt((1 - r) / (r * c))``; the work per pair is at most about
     ``exact_up_to`` lookups however large the sets grow.
     """
-    hot, n_hot = hot_users(edges, hot_degree)
+    hot, n_hot = hot if hot is not None else hot_users(edges, hot_degree)
     pairs = reciprocal_pairs_with_degrees(edges, hot, hot_degree)
     sampled = (candidate_matches(pairs, edges, hot, n_hot, hot_degree, sample_up_to=exact_up_to)
                .groupBy("user_a", "user_b")

@@ -55,13 +55,15 @@ def friend_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual-friend count of every reciprocal pair, zero included."""
-    return mu.all_mutual_friend_counts(_edges(spark, data_dir))
+    lists = _lists(spark, data_dir)
+    return mu.all_mutual_friend_counts(fr.friend_edges(lists), hot=fr.hot_users_of_lists(lists))
 
 
 def all_mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual-friend list of every reciprocal pair, empty lists included."""
-    return mu.all_mutual_friend_lists(_edges(spark, data_dir)).select(
-        "user_a", "user_b", "mutual_friends")
+    lists = _lists(spark, data_dir)
+    return mu.all_mutual_friend_lists(fr.friend_edges(lists), hot=fr.hot_users_of_lists(lists)) \
+        .select("user_a", "user_b", "mutual_friends")
 
 
 def mutual_friends(spark: SparkSession, data_dir: str,
@@ -122,7 +124,9 @@ def mutual_friend_count_histogram(spark: SparkSession, data_dir: str) -> DataFra
 def approx_mutual_friend_counts(spark: SparkSession, data_dir: str,
                                 exact_up_to: int = 4096) -> DataFrame:
     """Estimated mutual-friend counts of all reciprocal pairs, with bounded work per pair."""
-    return mu.approx_mutual_friend_counts(_edges(spark, data_dir), exact_up_to)
+    lists = _lists(spark, data_dir)
+    return mu.approx_mutual_friend_counts(fr.friend_edges(lists), exact_up_to,
+                                          hot=fr.hot_users_of_lists(lists))
 
 
 def approx_top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int = 10,

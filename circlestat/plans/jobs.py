@@ -89,8 +89,9 @@ def run_mutual_friends_batch_job(spark: SparkSession, source: str, requests: Dat
 def run_top_mutual_friend_pairs_job(spark: SparkSession, source: str, output: str,
                                     k: int = 10, fmt: str = "text") -> None:
     """Write the ``k`` pairs with the most mutual friends, in rank order, one file."""
-    edges = fr.friend_edges(_friend_rows(spark, source, fmt))
-    top = mu.top_pairs(mu.all_mutual_friend_counts(edges), k)
+    rows = _friend_rows(spark, source, fmt)
+    counts = mu.all_mutual_friend_counts(fr.friend_edges(rows), hot=fr.hot_users_of_lists(rows))
+    top = mu.top_pairs(counts, k)
     lines = ranked_count_lines(top).coalesce(1).sortWithinPartitions("rank").select("line")
     write_text(lines, output)
 
@@ -102,7 +103,8 @@ def run_adjacency_export(friend_lists: DataFrame, output: str) -> None:
 
 def run_mutual_friends_text(friend_lists: DataFrame, output: str) -> None:
     """Write the mutual friends of every reciprocal pair as ``a,b<TAB>list`` lines."""
-    lists = mu.all_mutual_friend_lists(fr.friend_edges(friend_lists))
+    lists = mu.all_mutual_friend_lists(fr.friend_edges(friend_lists),
+                                       hot=fr.hot_users_of_lists(friend_lists))
     write_text(mutual_friend_lines(lists), output)
 
 

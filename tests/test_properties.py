@@ -163,3 +163,14 @@ def test_semi_join_fallback_matches_broadcast(spark, root):
     shuffled = semi_join(revs, listings.select("business_id"), "business_id",
                          max_broadcast_rows=1)
     assert rows_of(broadcast) == rows_of(shuffled)
+
+
+def test_cheap_hot_user_check_agrees_with_the_exact_one(spark, root):
+    lists = load_table(spark, f"{root}/odd", "friend_lists")
+    edges = fr.friend_edges(lists)
+    for threshold in (20, 60, 10**6):
+        cheap_df, cheap_n = fr.hot_users_of_lists(lists, threshold)
+        exact_df, exact_n = fr.hot_users(edges, threshold)
+        assert cheap_n == exact_n
+        if exact_df is not None:
+            assert rows_of(cheap_df) == rows_of(exact_df)
