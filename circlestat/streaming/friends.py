@@ -54,7 +54,8 @@ def update_counts(batch: DataFrame, batch_id: int, output: str,
     if known.limit(1).count() == 0:
         # Nothing was known before this batch (the backfill): every pair is new, so
         # the all-pairs plan counts them in one pass.
-        append_batch(mu.all_mutual_friend_counts(edges), counts_root, batch_id)
+        counts = mu.all_mutual_friend_counts(edges, hot=fr.hot_users_of_lists(batch))
+        append_batch(counts, counts_root, batch_id)
         return
     changed = spark.read.parquet(f"{edges_root}/batch_id={batch_id}").select("user_id").distinct()
     pairs = mu.reciprocal_among(
