@@ -60,13 +60,6 @@ def friend_sets(friend_lists: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("friend_id")).alias("friends")))
 
 
-def friend_sets_from_edges(users: DataFrame, edges: DataFrame) -> DataFrame:
-    """Friend sets from a user table and an edge table (users without edges get [])."""
-    rows = users.select("user_id", F.lit(None).cast("string").alias("friend_id")) \
-        .unionByName(edges.select("user_id", "friend_id"))
-    return rows.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
-
-
 def degrees(edges: DataFrame) -> DataFrame:
     """``(user_id, degree)``: the size of each non-empty friend set."""
     return edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
