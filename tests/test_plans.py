@@ -76,3 +76,33 @@ def test_semi_join_fallback_splits_a_hot_key(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_user_edges_meet_broadcasts(spark):
+    from pyspark.sql import functions as F
+    from circlestat.operators import friends as fr
+    from circlestat.operators import mutual as mu
+    from tests.conftest import rows_of
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Made-up graph: a ring of small lists plus hub "h" that lists and is listed by
+        # a third of all users.
+        n = 3000
+        ring = spark.range(n).select(
+            F.col("id").cast("string").alias("user_id"),
+            F.array(((F.col("id") + 1) % n).cast("string"), ((F.col("id") + 2) % n).cast("string"),
+                    ((F.col("id") + n - 1) % n).cast("string"),
+                    ((F.col("id") + n - 2) % n).cast("string"), F.lit("h")).alias("friends"))
+        hub = spark.range(n // 3).select(F.lit("h").alias("user_id"),
+                                         F.array(F.col("id").cast("string")).alias("friends"))
+        lists = ring.unionByName(hub)
+        edges = fr.friend_edges(lists)
+        hot = fr.hot_users_of_lists(lists, hot_degree=100)
+        assert hot[1] == 1
+        counts = mu.all_mutual_friend_counts(edges, hot_degree=100, hot=hot)
+        got = rows_of(counts)
+        assert "BroadcastHashJoin" in plan_text(counts)
+        assert got == rows_of(mu.all_mutual_friend_counts(edges, hot_degree=10**6))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
