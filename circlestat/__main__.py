@@ -11,8 +11,18 @@
     python -m circlestat ingest-businesses BUSINESSES TABLE QUARANTINE
     python -m circlestat ingest-friends    FRIENDS TABLE QUARANTINE
 
+    python -m circlestat stream-review-ingest LINES TABLE QUARANTINE CHECKPOINT [--once]
+    python -m circlestat stream-avg-rating REVIEWS OUT CHECKPOINT [--once]
+    python -m circlestat stream-monthly-avg-rating REVIEWS OUT CHECKPOINT [--once]
+    python -m circlestat stream-top-rated REVIEWS LISTINGS OUT CHECKPOINT [--k 10] [--once]
+    python -m circlestat stream-locality-ratings REVIEWS LISTINGS OUT CHECKPOINT [--once]
+    python -m circlestat stream-mutual-friend-counts FRIEND_LISTS OUT CHECKPOINT [--once]
+
 Inputs are text files or folders (``--format parquet`` reads ``(line_no, line)`` tables);
 REQUESTS is a parquet table with ``user_a`` and ``user_b``.  Output folders must not exist.
+Streams read folders of parquet files (``review_lines``, ``business_reviews`` or
+``friend_lists`` layout; LISTINGS is a ``business_listings`` table).  ``--once`` processes
+the files present and stops; otherwise the stream keeps running.
 """
 
 from __future__ import annotations
@@ -21,6 +31,8 @@ import argparse
 
 from circlestat.plans import ingest, jobs
 from circlestat.session import build_session
+from circlestat.streaming import friends as sf
+from circlestat.streaming import reviews as sr
 
 
 def parser() -> argparse.ArgumentParser:
@@ -57,6 +69,21 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("stage-averages")
     s.add_argument("reviews")
     s.add_argument("out")
+    streams = {
+        "stream-review-ingest": ("source", "table", "quarantine", "checkpoint"),
+        "stream-avg-rating": ("source", "out", "checkpoint"),
+        "stream-monthly-avg-rating": ("source", "out", "checkpoint"),
+        "stream-top-rated": ("source", "listings", "out", "checkpoint"),
+        "stream-locality-ratings": ("source", "listings", "out", "checkpoint"),
+        "stream-mutual-friend-counts": ("source", "out", "checkpoint"),
+    }
+    for job, names in streams.items():
+        s = sub.add_parser(job)
+        for name in names:
+            s.add_argument(name)
+        s.add_argument("--once", action="store_true")
+        s.add_argument("--k", type=int, default=10)
+        s.add_argument("--locality", default="palo alto")
     for job in ("ingest-reviews", "ingest-businesses", "ingest-friends"):
         s = sub.add_parser(job)
         s.add_argument("source")
@@ -93,6 +120,30 @@ def main(argv: list[str] | None = None) -> None:
         ingest.ingest_businesses(spark, args.source, args.table, args.quarantine, fmt)
     elif args.job == "ingest-friends":
         ingest.ingest_adjacency(spark, args.source, args.table, args.quarantine, fmt)
+    elif args.job.startswith("stream-"):
+        for query in start_stream(spark, args):
+            query.awaitTermination()
+
+
+def start_stream(spark, args) -> list:
+    """Start the streaming query named by ``args.job``."""
+    once = args.once
+    if args.job == "stream-review-ingest":
+        lines = sr.review_line_stream(spark, args.source)
+        return sr.start_review_ingest(lines, args.table, args.quarantine, args.checkpoint, once)
+    if args.job == "stream-mutual-friend-counts":
+        rows = sf.friend_list_stream(spark, args.source)
+        return [sf.start_mutual_friend_counts(rows, args.out, args.checkpoint, once)]
+    reviews = sr.review_stream(spark, args.source)
+    if args.job == "stream-avg-rating":
+        return [sr.start_avg_rating(reviews, args.out, args.checkpoint, once)]
+    if args.job == "stream-monthly-avg-rating":
+        return [sr.start_monthly_avg_rating(reviews, args.out, args.checkpoint, once)]
+    listings = spark.read.parquet(args.listings)
+    if args.job == "stream-top-rated":
+        return [sr.start_top_rated(reviews, listings, args.out, args.checkpoint, args.k, once)]
+    return [sr.start_ratings_in_locality(reviews, listings, args.out, args.checkpoint,
+                                         args.locality, once)]
 
 
 if __name__ == "__main__":

@@ -38,3 +38,17 @@ def test_review_jobs(spark, tmp_path):
         "bC\t3 Bay Rd\t\t4.0"]
     main(["locality-ratings", str(reviews), str(businesses), str(tmp_path / "loc")])
     assert lines(spark, str(tmp_path / "loc")) == ["u1\t5.0"]
+
+
+def test_stream_command_runs_once(spark, root, tmp_path):
+    import shutil
+    from circlestat.plans import reviews
+    from circlestat.streaming.tables import read_current
+    from tests.conftest import rows_of
+    src = tmp_path / "src"
+    src.mkdir()
+    shutil.copy(f"{root}/sf0.001/business_reviews.parquet", src / "part-0.parquet")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    main(["stream-avg-rating", str(src), out, cp, "--once"])
+    current = read_current(spark, out, ["business_id"], ["review_count", "avg_rating"])
+    assert rows_of(current) == rows_of(reviews.avg_rating(spark, f"{root}/sf0.001"))
