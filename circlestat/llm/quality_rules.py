@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from circlestat.llm.workspace import stored
 
 #: Share of symbols among word characters, of repeated lines per word, of repeated words.
-RULES = {"symbols": "n_symbols / word_chars", "dup_lines": "n_dup_lines / n_words",
-         "repeats": "n_repeat_words / n_words"}
+RULES = {"symbols": "try_divide(n_symbols, word_chars)",
+         "dup_lines": "try_divide(n_dup_lines, n_words)",
+         "repeats": "try_divide(n_repeat_words, n_words)"}
 CUTOFFS = (0.005, 0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.16)
 FALSE_REJECTION_LIMIT = 0.02
 ERROR_LEVEL = 0.05
