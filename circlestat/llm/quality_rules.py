@@ -5,7 +5,8 @@ default a language) only if it provably rejects few good documents there: of the
 good documents, so few lie above it that a true false-rejection rate above the limit has
 an exact binomial probability under the error level. The level is divided by the number of
 all cutoffs tested (Bonferroni), so all certificates hold at once and the one that rejects
-the most bad documents may be picked. A stratum with too few labels rejects nothing.
+the most bad documents may be picked. It must also reject many bad documents for each good
+one. A stratum with too few labels rejects nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ RULES = {"symbols": "try_divide(n_symbols, word_chars)",
 CUTOFFS = (0.005, 0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.16)
 FALSE_REJECTION_LIMIT = 0.02
 ERROR_LEVEL = 0.05
+BAD_FOR_EACH_GOOD = 10
 WINDOW = 5
 
 _SPACE = r" \t\n\x0B\f\r"
@@ -91,7 +93,8 @@ def certified_cutoffs(labelled: DataFrame, limit: float = FALSE_REJECTION_LIMIT,
         for r, i, c in tests])).alias("test")).select("stratum", "n", "test.*")
     # One row for each stratum and test, so this window is small.
     each = each.withColumn("tests", F.count("*").over(Window.partitionBy(F.lit(0))))
-    sure = (each.where((F.col("bad") > 0) & (F.col("k") < limit * F.col("n")))
+    sure = (each.where((F.col("bad") > BAD_FOR_EACH_GOOD * F.col("k"))
+                       & (F.col("k") < limit * F.col("n")))
             .where(F.expr(_LOG_BINOMIAL.format(p=f"{limit}D"))
                    <= F.log(F.lit(level) / F.col("tests"))))
     best = F.max(F.struct("bad", "cutoff"))["cutoff"]

@@ -58,7 +58,7 @@ def test_certificate_is_the_exact_binomial_bound(spark):
         tail += math.comb(n, k) * 0.02 ** k * 0.98 ** (n - k)
     for rejected, certified in ((k, True), (k + 1, False)):
         rows = [("s", True, 1.0 if i < rejected else 0.0, 0.0, 0.0) for i in range(n)]
-        rows.append(("s", False, 1.0, 0.0, 0.0))
+        rows += [("s", False, 1.0, 0.0, 0.0)] * 200
         df = spark.createDataFrame(
             rows, "stratum string, good boolean, symbols double, dup_lines double, repeats double")
         assert (certified_cutoffs(df).count() == 1) is certified
