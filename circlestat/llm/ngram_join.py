@@ -219,7 +219,9 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     shared = (unique.select(F.explode("firsts").alias("ngram")).groupBy("ngram").count()
               .where("count > 1"))
-    entries = _entries(unique, hash_filter(shared, F.col("ngram")))
+    shared = stored(shared.select("ngram"), "shared-ngrams")
+    entries = (_entries(unique, hash_filter(shared, F.col("ngram")))
+               .join(shared, "ngram", "left_semi"))
     entries = stored(entries.withColumn("r", F.expr("n - place")).drop("place"), "entries")
 
     # The most central row of each column: the one with the fewest rarer n-grams.

@@ -27,13 +27,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def hash_filter(df: DataFrame, value: Column, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bitmap of ``2 ** bits`` bits that marks the top bits of every 64-bit ``value``.
+    """A bitmap of ``2 ** bits`` bits that marks the last bits of every 64-bit ``value``.
 
     Its size is fixed (2 MB by default), whatever the size of ``df``. A value in ``df``
     always passes :func:`passes`; others pass more often the fuller the bitmap is, so it
     saves work before an exact join and never decides a result.
     """
-    bucket = F.shiftrightunsigned(value, 64 - bits)
+    bucket = value.bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
     words = (df.where(value.isNotNull()).select(bucket.alias("bucket"))
              .groupBy(F.shiftrightunsigned("bucket", 6).alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(bucket & 63 as int)))").alias("bits")))
@@ -46,6 +46,6 @@ def hash_filter(df: DataFrame, value: Column, bits: int = FILTER_BITS) -> np.nda
 def passes(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which 64-bit values may be among those that :func:`hash_filter` marked."""
     bits = len(bitmap).bit_length() - 1 + 6
-    bucket = values.view(np.uint64) >> np.uint64(64 - bits)
+    bucket = values.view(np.uint64) & np.uint64((1 << bits) - 1)
     return (bitmap[(bucket >> np.uint64(6)).astype(np.int64)]
             >> (bucket & np.uint64(63))) & np.uint64(1) == 1
