@@ -11,6 +11,8 @@ product that can reach the threshold is computed:
   multiplied, blocked by the hash of the n-gram.
 * A pair met at places ``i`` and ``j`` shares at most ``min(x - i, y - j)`` n-grams. Pairs
   for which this, or the sizes alone, stay under ``t / (1 + t) (x + y)`` are discarded.
+* The n-grams of a row are also counted in 64 blocks of columns. Two rows share at most the
+  smaller count of each block; pairs whose sum of these is too small are discarded.
 * What remains is counted over the full rows.
 
 Large groups of near-copies would fill the product with links that say nothing new. So the
@@ -36,6 +38,7 @@ from circlestat.llm.words import (
 from circlestat.llm.workspace import hash_filter, passes, stored
 
 COUNTER_BITS = 20
+BLOCKS = 64
 _PARTS = 64
 
 
@@ -78,6 +81,16 @@ def _ngram_counts(texts: DataFrame, n: int) -> np.ndarray:
     return total.reshape(-1)
 
 
+def _block_sizes(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """For each text, how many of its n-grams lie in each block of columns."""
+    rows = len(starts) - 1
+    row = np.repeat(np.arange(rows), np.diff(starts))
+    block = (hashes % np.uint64(BLOCKS)).astype(np.int64)
+    sizes = np.bincount(row * BLOCKS + block, minlength=rows * BLOCKS).astype(np.int32)
+    cuts = np.arange(rows + 1, dtype=np.int32) * BLOCKS
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(sizes))
+
+
 def _frequency_levels(counts: np.ndarray) -> np.ndarray:
     """One byte a counter: how far it lies above the median, in quarter powers of two."""
     above = np.maximum(counts - np.median(counts), 0)
@@ -99,7 +112,7 @@ def _sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.
 
 
 def ngram_sets(documents: DataFrame, n: int, t_percent: int) -> DataFrame:
-    """``(id, n_ngrams, set_id, firsts)`` for ``documents (id, text)``.
+    """``(id, n_ngrams, set_id, blocks, firsts)`` for ``documents (id, text)``.
 
     ``firsts`` are the rarest n-grams, as many as the threshold asks for.
     """
@@ -122,14 +135,14 @@ def ngram_sets(documents: DataFrame, n: int, t_percent: int) -> DataFrame:
                 flat = np.concatenate(firsts) if firsts else np.zeros(0, np.uint64)
                 cuts = np.concatenate([[0], np.cumsum(keep)]).astype(np.int32)
                 yield _columns_of(
-                    ["id", "n_ngrams", "set_id", "firsts"],
-                    [pa.int64(), pa.int64(), pa.int64(), None],
+                    ["id", "n_ngrams", "set_id", "blocks", "firsts"],
+                    [pa.int64(), pa.int64(), None, None, None],
                     batch.column(0).slice(words.first, words.n_texts), sizes,
-                    set_id,
+                    set_id, _block_sizes(hashes, starts),
                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(flat.view(np.int64))))
 
     return documents.select("id", "text").mapInArrow(
-        make, "id long, n_ngrams long, set_id long, firsts array<long>")
+        make, "id long, n_ngrams long, set_id long, blocks array<int>, firsts array<long>")
 
 
 def _entries(rows: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -173,9 +186,21 @@ def _full_sets(documents: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
             .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
-def _links(documents: DataFrame, n: int, t_percent: int, pairs: DataFrame,
+def _within_block_bound(pairs: DataFrame, unique: DataFrame, t_percent: int) -> DataFrame:
+    """The pairs that can reach the threshold by the sizes of their blocks."""
+    a = unique.select(F.col("set_id").alias("a"), F.col("n_ngrams").alias("n"),
+                      F.col("blocks").alias("x"))
+    b = a.toDF("b", "m", "y")
+    most = F.aggregate(F.zip_with("x", "y", lambda p, q: F.least(p, q)), F.lit(0), lambda s, k: s + k)
+    return (pairs.join(a, "a").join(b, "b")
+            .where((100 + t_percent) * most >= t_percent * (F.col("n") + F.col("m")))
+            .select("a", "b"))
+
+
+def _links(documents: DataFrame, n: int, t_percent: int, pairs: DataFrame, unique: DataFrame,
            owners: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of set ids whose full rows reach the threshold."""
+    pairs = stored(_within_block_bound(pairs, unique, t_percent), "pairs")
     wanted = stored(
         pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         .join(owners, "set_id").select("id", "set_id"), "wanted-sets")
@@ -214,7 +239,7 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     owners = stored(rows.where("set_id is not null").groupBy("set_id")
                     .agg(F.min("id").alias("id")), "set-owners")
     unique = rows.where("set_id is not null").select(
-        "set_id", "n_ngrams", "firsts").dropDuplicates(["set_id"])
+        "set_id", "n_ngrams", "blocks", "firsts").dropDuplicates(["set_id"])
     unique = stored(unique, "unique-sets")
 
     shared = (unique.select(F.explode("firsts").alias("ngram")).groupBy("ngram").count()
@@ -233,7 +258,7 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = (entries.join(central, "ngram").where("set_id != b").where(_may_link(t_percent))
              .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b"))
              .distinct())
-    links = stored(_links(docs, n, t_percent, stored(pairs, "pairs"), owners), "found-links")
+    links = stored(_links(docs, n, t_percent, pairs, unique, owners), "found-links")
     first = components(links)
 
     # The full product between the components found so far.
@@ -257,7 +282,7 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
              .join(member.toDF("ngram", "b", "m", "s", "q"), ["ngram", "q"])
              .where(_may_link(t_percent))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _links(docs, n, t_percent, stored(pairs, "pairs"), owners)
+    more = _links(docs, n, t_percent, pairs, unique, owners)
     all_links = stored(more.unionAll(first.toDF("a", "b")), "found-links")
     final = components(all_links)
 
