@@ -25,6 +25,21 @@ def parse_rating(col: Column) -> Column:
     return F.when(value.between(MIN_STARS, MAX_STARS), value)
 
 
+def exact_sum(rating: Column) -> Column:
+    """The sum of ratings as a decimal, the same in any order of rows.
+
+    Ratings lie between 1 and 5, where a double prints with at most 16 decimals, so each
+    counts with the shortest decimal that reads back as its double. Digits of the text that
+    a double cannot hold are rounded away when it is parsed.
+    """
+    return F.sum(rating.cast("decimal(18,16)"))
+
+
+def mean_rating(total: Column, count: Column) -> Column:
+    """The exact sum divided by the count in double precision."""
+    return total.cast("double") / count
+
+
 def valid_rating(col: Column) -> Column:
     """True when :func:`parse_rating` gives a value; never null."""
     return parse_rating(col).isNotNull()

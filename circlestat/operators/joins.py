@@ -25,17 +25,22 @@ def semi_join(big: DataFrame, keys: DataFrame, on: str | list[str],
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``big`` with a match in ``keys``; repeated keys never multiply a row.
 
-    When the keys fit the broadcast limit their distinct values are broadcast and ``big``
-    is not shuffled.  Otherwise ``big`` is joined with the keys as they are, without a
+    When the distinct keys fit the broadcast limit they are broadcast and ``big`` is not
+    shuffled, however often each of them repeats.  Otherwise ``big`` is joined with the keys as they are, without a
     ``distinct``: a semi join ignores repeats, and with a plain shuffle on both sides
     adaptive execution can split the partition of a key that holds a large share of
     ``big`` (a hot business, say) across several tasks.
     """
     names = [on] if isinstance(on, str) else list(on)
     key_rows = keys.select(*names)
-    # The raw row count bounds the distinct count, and the limit stops the check early.
-    if key_rows.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        joined = big.join(F.broadcast(key_rows.distinct()), names, "left_semi")
+    distinct = key_rows.distinct()
+
+    def fits(rows: DataFrame) -> bool:
+        return rows.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+
+    # Few raw rows prove few distinct ones without a shuffle.
+    if fits(key_rows) or fits(distinct):
+        joined = big.join(F.broadcast(distinct), names, "left_semi")
     else:
         joined = big.join(key_rows, names, "left_semi")
     return joined.select(*big.columns)

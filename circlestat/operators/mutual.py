@@ -26,6 +26,11 @@ from circlestat.operators.friends import (
 from circlestat.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join
 from circlestat.session import cut_lineage
 
+# A join key meets at most about this many pairs and this many members of a friend set.
+BLOCK_ROWS = 1000
+# A scaled-up count is used only with so many sampled hits: three standard errors are then
+# under 10%. Other pairs are counted exactly.
+ENOUGH_HITS = 1000
 # Sampling resolution of the approximate counts.
 _SAMPLE_BUCKETS = 1 << 20
 
@@ -76,6 +81,27 @@ def sample_rate(degree: Column, sample_up_to: int) -> Column:
     return F.least(F.lit(1.0), F.lit(float(sample_up_to)) / degree)
 
 
+def join_members(probed: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair with the members ``(probe, candidate)`` of its probe's set.
+
+    A set of up to :data:`BLOCK_ROWS` members is one join key. A larger one is cut into
+    chunks and its pairs are dealt into as many hands; each meeting of a chunk and a hand is
+    a key of its own, so no task gets all pairs times all members of a popular user.
+    """
+    columns = [*probed.columns, "candidate"]
+    small = probed.filter(F.col("small_degree") <= BLOCK_ROWS).join(members, "probe")
+    large = probed.filter(F.col("small_degree") > BLOCK_ROWS).withColumn(
+        "parts", F.ceil(F.col("small_degree") / BLOCK_ROWS).cast("int"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    chunks = (members.join(large.select("probe", "parts").distinct(), "probe")
+              .withColumn("chunk", F.pmod(F.xxhash64("candidate"), "parts").cast("int"))
+              .withColumn("hand", every_part).drop("parts"))
+    hands = (large.withColumn("hand", F.pmod(F.xxhash64("other"), "parts").cast("int"))
+             .withColumn("chunk", every_part))
+    return small.select(*columns).unionByName(
+        hands.join(chunks, ["probe", "chunk", "hand"]).select(*columns))
+
+
 def expand_smaller_sets(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,
                         n_hot: int = 0, hot_degree: int = HOT_DEGREE,
                         sample_up_to: int | None = None) -> DataFrame:
@@ -99,7 +125,7 @@ def expand_smaller_sets(pairs: DataFrame, edges: DataFrame, hot: DataFrame | Non
     if hot is None and sample_up_to is None:
         members = edges.select(F.col("user_id").alias("probe"),
                                F.col("friend_id").alias("candidate"))
-        return probed.join(members, "probe").select(*columns)
+        return join_members(probed, members).select(*columns)
     members = edges_with_degrees(edges, hot, hot_degree).select(
         F.col("user_id").alias("probe"), F.col("friend_id").alias("candidate"), "degree")
     if sample_up_to is not None:
@@ -107,9 +133,9 @@ def expand_smaller_sets(pairs: DataFrame, edges: DataFrame, hot: DataFrame | Non
             F.pmod(F.xxhash64("candidate"), F.lit(_SAMPLE_BUCKETS))
             < sample_rate(F.col("degree"), sample_up_to) * _SAMPLE_BUCKETS)
     if hot is None:
-        return probed.join(members.drop("degree"), "probe").select(*columns)
-    cold = (probed.filter(F.col("small_degree") <= hot_degree)
-            .join(members.filter(F.col("degree") <= hot_degree).drop("degree"), "probe"))
+        return join_members(probed, members.drop("degree")).select(*columns)
+    cold = join_members(probed.filter(F.col("small_degree") <= hot_degree),
+                        members.filter(F.col("degree") <= hot_degree).drop("degree"))
     hot_pairs = probed.filter(F.col("small_degree") > hot_degree)
     if n_hot * (n_hot - 1) // 2 <= DEFAULT_BROADCAST_ROWS:
         hot_pairs = F.broadcast(hot_pairs)
@@ -262,18 +288,31 @@ def approx_mutual_friend_counts(edges: DataFrame, exact_up_to: int = 4096,
     A pair whose smaller set has at most ``exact_up_to`` members is counted exactly.
     For larger pairs a fixed hash of the candidate ID keeps a share
     ``r = exact_up_to / smaller degree`` of the smaller set before it is expanded, and the
-    hits are scaled back up by ``1 / r``.  With ``c`` the true count the relative standard
-    error is ``sqrt((1 - r) / (r * c))``; the work per pair is at most about
-    ``exact_up_to`` lookups however large the sets grow.
+    hits are scaled back up by ``1 / r``.  Where fewer than :data:`ENOUGH_HITS` were found
+    the estimate would be too rough, and the pair is counted exactly after all.
     """
     hot, n_hot = hot if hot is not None else hot_users(edges, hot_degree)
     pairs = reciprocal_pairs_with_degrees(edges, hot, hot_degree)
-    sampled = (candidate_matches(pairs, edges, hot, n_hot, hot_degree, sample_up_to=exact_up_to)
+    least = F.least("degree_a", "degree_b")
+    exact = mutual_friend_counts_of(pairs.filter(least <= exact_up_to), edges, hot, n_hot,
+                                    hot_degree)
+    large = pairs.filter(least > exact_up_to)
+    sampled = (candidate_matches(large, edges, hot, n_hot, hot_degree, sample_up_to=exact_up_to)
                .groupBy("user_a", "user_b")
-               .agg(F.count("hit").alias("hits"), F.first("small_degree").alias("small_degree")))
+               .agg(F.count("hit").alias("hits"), F.first("small_degree").alias("small_degree"))
+               .filter(F.col("hits") >= ENOUGH_HITS))
     estimate = F.round(F.col("hits") / sample_rate(F.col("small_degree"), exact_up_to))
-    return (pairs.select("user_a", "user_b")
-            .join(sampled.select("user_a", "user_b", estimate.cast("bigint").alias("mutual_count")),
-                  ["user_a", "user_b"], "left")
-            .select("user_a", "user_b",
-                    F.coalesce("mutual_count", F.lit(0)).cast("bigint").alias("mutual_count")))
+    sampled = cut_lineage(sampled.select("user_a", "user_b",
+                                         estimate.cast("bigint").alias("mutual_count")))
+    rough = large.join(sampled, ["user_a", "user_b"], "left_anti")
+    return exact.unionByName(sampled).unionByName(
+        mutual_friend_counts_of(rough, edges, hot, n_hot, hot_degree))
+
+
+def approx_top_pairs(edges: DataFrame, k: int = 10, exact_up_to: int = 4096,
+                     hot: tuple[DataFrame | None, int] | None = None) -> DataFrame:
+    """The ``k`` best of the ``10 k`` pairs with the largest estimates, counted exactly."""
+    hot = hot if hot is not None else hot_users(edges)
+    estimates = approx_mutual_friend_counts(edges, exact_up_to, hot=hot)
+    best = cut_lineage(top_pairs(estimates, 10 * k).select("user_a", "user_b"))
+    return top_pairs(mutual_friend_counts_of(attach_degrees(best, edges), edges, *hot), k)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circlestat.functions.locality import DEFAULT_LOCALITY, address_matches
-from circlestat.functions.ratings import parse_rating
+from circlestat.functions.ratings import exact_sum, mean_rating, parse_rating
 from circlestat.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join
 
 
@@ -34,12 +34,12 @@ def invalid_reviews(reviews: DataFrame) -> DataFrame:
 def average_ratings(rated: DataFrame, rating_col: str = "rating") -> DataFrame:
     """``(business_id, review_count, avg_rating)`` over rows with a usable rating.
 
-    The mean is the sum divided by the count in double precision, unrounded; every
+    The mean is the exact sum divided by the count in double precision, unrounded; every
     row counts, repeats included.
     """
     return rated.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("review_count"),
-        F.avg(rating_col).alias("avg_rating"))
+        mean_rating(exact_sum(F.col(rating_col)), F.count(F.lit(1))).alias("avg_rating"))
 
 
 def top_by_rating(averages: DataFrame, k: int = 10) -> DataFrame:

@@ -131,5 +131,7 @@ def approx_mutual_friend_counts(spark: SparkSession, data_dir: str,
 
 def approx_top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int = 10,
                                    exact_up_to: int = 4096) -> DataFrame:
-    """The ``k`` pairs with the largest estimated mutual-friend counts."""
-    return mu.top_pairs(approx_mutual_friend_counts(spark, data_dir, exact_up_to), k)
+    """The ``k`` pairs with the most mutual friends, found by estimates and then counted."""
+    lists = _lists(spark, data_dir)
+    return mu.approx_top_pairs(fr.friend_edges(lists), k, exact_up_to,
+                               hot=fr.hot_users_of_lists(lists))

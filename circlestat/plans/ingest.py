@@ -1,14 +1,12 @@
 """Ingest of the three delimited text files into typed tables plus quarantine tables.
 
 A line that cannot be used never stops the load and never disappears: it goes to the
-quarantine table with the first reason that applies.  Both tables are written as new
-published versions (:mod:`circlestat.sources.versioned`), so a rerun after a stop
-replaces them for readers instead of adding a second copy, and nothing is deleted.
+quarantine table with the first reason that applies.  A rerun after a stop writes only the
+tables that are missing; a load that was completed is refused, so no row is ever doubled.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from circlestat.operators import friends as fr
@@ -17,8 +15,8 @@ from circlestat.sources.lines import (
     accepted, parse_business_lines, parse_friend_lines, parse_review_lines, read_lines,
     rejected,
 )
+from circlestat.sources.outputs import write_outputs
 from circlestat.sources.tables import table_path
-from circlestat.sources.versioned import read_version, write_version
 
 REVIEW_COLUMNS = ("line_no", "review_id", "user_id", "business_id", "stars")
 BUSINESS_COLUMNS = ("line_no", "business_id", "full_address", "categories")
@@ -54,51 +52,36 @@ def friend_rejects(lines: DataFrame) -> DataFrame:
     return rejected(parse_friend_lines(lines))
 
 
-def _write_pair(parsed: DataFrame, columns: tuple[str, ...], table_out: str,
-                quarantine_out: str) -> None:
-    """Write the accepted and the rejected rows of one parse of the input.
-
-    The parsed lines are persisted for the two writes, so the input is read and split
-    once; lost blocks are recomputed from the input.
-    """
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_version(accepted(parsed, *columns), table_out)
-        write_version(rejected(parsed), quarantine_out)
-    finally:
-        parsed.unpersist()
+def _load(spark: SparkSession, source: str, fmt: str, table_out: str, quarantine_out: str,
+          table, rejects) -> None:
+    """Write the table and the quarantine, each from a read of the input of its own."""
+    write_outputs(spark, [
+        (table_out, lambda: table(read_lines(spark, source, fmt))),
+        (quarantine_out, lambda: rejects(read_lines(spark, source, fmt)))])
 
 
 def ingest_reviews(spark: SparkSession, source: str, table_out: str, quarantine_out: str,
                    fmt: str = "text") -> None:
     """Load review lines into a typed table and a quarantine table."""
-    parsed = parse_review_lines(read_lines(spark, source, fmt))
-    _write_pair(parsed, REVIEW_COLUMNS, table_out, quarantine_out)
+    _load(spark, source, fmt, table_out, quarantine_out, typed_reviews, review_rejects)
 
 
 def ingest_businesses(spark: SparkSession, source: str, table_out: str, quarantine_out: str,
                       fmt: str = "text") -> None:
     """Load business lines into a typed table and a quarantine table."""
-    parsed = parse_business_lines(read_lines(spark, source, fmt))
-    _write_pair(parsed, BUSINESS_COLUMNS, table_out, quarantine_out)
+    _load(spark, source, fmt, table_out, quarantine_out, typed_businesses, business_rejects)
 
 
 def ingest_adjacency(spark: SparkSession, source: str, table_out: str, quarantine_out: str,
                      fmt: str = "text") -> None:
     """Load friendship lines into one row per user and a quarantine table."""
-    parsed = parse_friend_lines(read_lines(spark, source, fmt)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_version(fr.friend_sets(accepted(parsed, "user_id", "friends")), table_out)
-        write_version(rejected(parsed), quarantine_out)
-    finally:
-        parsed.unpersist()
+    _load(spark, source, fmt, table_out, quarantine_out, adjacency, friend_rejects)
 
 
 def _run_ingest(spark: SparkSession, data_dir: str, name: str, table: str, loader) -> DataFrame:
     out = fresh_work_dir(spark, name)
     loader(spark, table_path(data_dir, table), f"{out}/table", f"{out}/quarantine", "parquet")
-    return read_version(spark, f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
 
 
 def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

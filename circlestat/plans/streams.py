@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from circlestat.functions.locality import DEFAULT_LOCALITY
 from circlestat.session import fresh_work_dir
-from circlestat.sources.tables import load_table
+from circlestat.sources.tables import load_table, stream_location
 from circlestat.streaming import friends as sf
 from circlestat.streaming import reviews as sr
 from circlestat.streaming.tables import read_current, read_latest_batch
@@ -25,7 +25,7 @@ def _await(queries) -> None:
 def streaming_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``review_lines`` into the typed review table and its quarantine."""
     work = fresh_work_dir(spark, "streaming_review_ingest")
-    lines = sr.review_line_stream(spark, data_dir, "review_lines.parquet")
+    lines = sr.review_line_stream(spark, *stream_location(spark, data_dir, "review_lines"))
     _await(sr.start_review_ingest(lines, f"{work}/table", f"{work}/quarantine",
                                   f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
@@ -34,7 +34,7 @@ def streaming_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``business_reviews`` into the per-business rating table."""
     work = fresh_work_dir(spark, "streaming_avg_rating")
-    reviews = sr.review_stream(spark, data_dir, "business_reviews.parquet")
+    reviews = sr.review_stream(spark, *stream_location(spark, data_dir, "business_reviews"))
     _await(sr.start_avg_rating(reviews, f"{work}/table", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/table", ["business_id"],
                         ["review_count", "avg_rating"])
@@ -43,7 +43,7 @@ def streaming_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_monthly_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``business_reviews`` into the per-business, per-month rating table."""
     work = fresh_work_dir(spark, "streaming_monthly_avg_rating")
-    reviews = sr.review_stream(spark, data_dir, "business_reviews.parquet")
+    reviews = sr.review_stream(spark, *stream_location(spark, data_dir, "business_reviews"))
     _await(sr.start_monthly_avg_rating(reviews, f"{work}/table", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/table", ["business_id", "month"],
                         ["review_count", "avg_rating"])
@@ -53,7 +53,7 @@ def streaming_top_rated_businesses(spark: SparkSession, data_dir: str,
                                    k: int = 10) -> DataFrame:
     """Stream ``business_reviews`` and return the last published top ``k``."""
     work = fresh_work_dir(spark, "streaming_top_rated_businesses")
-    reviews = sr.review_stream(spark, data_dir, "business_reviews.parquet")
+    reviews = sr.review_stream(spark, *stream_location(spark, data_dir, "business_reviews"))
     listings = load_table(spark, data_dir, "business_listings")
     _await(sr.start_top_rated(reviews, listings, f"{work}/top", f"{work}/checkpoint", k))
     return read_latest_batch(spark, f"{work}/top")
@@ -63,7 +63,7 @@ def streaming_ratings_in_locality(spark: SparkSession, data_dir: str,
                                   locality: str = DEFAULT_LOCALITY) -> DataFrame:
     """Stream ``business_reviews`` and return every emitted ``(user_id, stars)`` row."""
     work = fresh_work_dir(spark, "streaming_ratings_in_locality")
-    reviews = sr.review_stream(spark, data_dir, "business_reviews.parquet")
+    reviews = sr.review_stream(spark, *stream_location(spark, data_dir, "business_reviews"))
     listings = load_table(spark, data_dir, "business_listings")
     _await(sr.start_ratings_in_locality(reviews, listings, f"{work}/table",
                                         f"{work}/checkpoint", locality))
@@ -73,6 +73,6 @@ def streaming_ratings_in_locality(spark: SparkSession, data_dir: str,
 def streaming_mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``friend_lists`` and return the current mutual-friend counts."""
     work = fresh_work_dir(spark, "streaming_mutual_friend_counts")
-    rows = sf.friend_list_stream(spark, data_dir, "friend_lists.parquet")
+    rows = sf.friend_list_stream(spark, *stream_location(spark, data_dir, "friend_lists"))
     _await(sf.start_mutual_friend_counts(rows, f"{work}/out", f"{work}/checkpoint"))
     return sf.read_mutual_friend_counts(spark, f"{work}/out")

@@ -37,3 +37,15 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """The folder to stream a table from, and the pattern of its file names.
+
+    A table stored as a folder of part files is streamed from that folder. A single file
+    cannot be the root of a stream, so its parent is, narrowed to the file.
+    """
+    files = load_table(spark, data_dir, name).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return data_dir, f"{name}.parquet"
+    return table_path(data_dir, name), "*.parquet"

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from circlestat.functions.ratings import format_double
 from circlestat.functions.text import split_fields, strip_controls
+from circlestat.sources.outputs import write_mode
 
 
-def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_text(lines: DataFrame, path: str, mode: str | None = None) -> None:
     """Write a one-column string frame as a text folder.
 
-    The default mode refuses a folder that already exists, so a job never mixes its
-    output with an older one.
+    Without a ``mode``, a folder that already exists is refused, so a job never mixes its
+    output with an older one. Only what a stopped job left unfinished is written anew.
     """
     if len(lines.columns) != 1:
         raise ValueError("write_text needs exactly one string column")
-    lines.write.mode(mode).text(path)
+    lines.write.mode(mode or write_mode(lines.sparkSession, path)).text(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +32,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_keyed_text(df: DataFrame, path: str, keys: list[str], values: list[str],
-                     mode: str = "errorifexists") -> None:
+                     mode: str | None = None) -> None:
     """Write ``key<TAB>value`` lines.
 
     Several key columns are joined by commas (``a,b``); array values are joined by

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from circlestat.functions.locality import DEFAULT_LOCALITY
+from circlestat.functions.ratings import exact_sum, mean_rating
 from circlestat.operators import ratings as rt
 from circlestat.operators.joins import bounded_broadcast
 from circlestat.plans.ingest import review_rejects, typed_reviews
 from circlestat.sources.tables import BUSINESS_REVIEWS, REVIEW_LINES
-from circlestat.streaming.tables import append_batch, keyed_sink
+from circlestat.streaming.tables import append_batch, keyed_sink, mark_batch
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*.parquet",
@@ -65,9 +66,9 @@ def start_avg_rating(reviews: DataFrame, output: str, checkpoint: str,
     """
     rated = rt.valid_reviews(reviews)
     sums = rated.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum"))
+        F.count(F.lit(1)).alias("review_count"), exact_sum(F.col("rating")).alias("rating_sum"))
     publish = sums.select("business_id", "review_count",
-                          (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"))
+                          mean_rating(F.col("rating_sum"), F.col("review_count")).alias("avg_rating"))
     sink = keyed_sink(output, ["business_id"], ["review_count", "avg_rating"], compact_every)
     writer = (publish.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -93,9 +94,9 @@ def start_monthly_avg_rating(reviews: DataFrame, output: str, checkpoint: str,
     rated = (rt.valid_reviews(reviews).filter(F.col("posted_at").isNotNull())
              .withColumn("month", utc_month_start(F.col("posted_at"), tz)))
     sums = rated.groupBy("business_id", "month").agg(
-        F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum"))
+        F.count(F.lit(1)).alias("review_count"), exact_sum(F.col("rating")).alias("rating_sum"))
     publish = sums.select("business_id", "month", "review_count",
-                          (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"))
+                          mean_rating(F.col("rating_sum"), F.col("review_count")).alias("avg_rating"))
     sink = keyed_sink(output, ["business_id", "month"], ["review_count", "avg_rating"],
                       compact_every)
     writer = (publish.writeStream.outputMode("update")
@@ -113,13 +114,14 @@ def start_top_rated(reviews: DataFrame, listings: DataFrame, output: str, checkp
     """
     rated = rt.valid_reviews(reviews)
     sums = rated.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum"))
+        F.count(F.lit(1)).alias("review_count"), exact_sum(F.col("rating")).alias("rating_sum"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         averages = batch.select("business_id",
-                                (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"))
+                                mean_rating(F.col("rating_sum"), F.col("review_count")).alias("avg_rating"))
         top = rt.with_details(rt.top_by_rating(averages, k), listings)
         append_batch(top.coalesce(1), output, batch_id)
+        mark_batch(batch.sparkSession, output, batch_id)
 
     writer = (sums.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))

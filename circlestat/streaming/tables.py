@@ -73,12 +73,14 @@ def keyed_sink(root: str, keys: Sequence[str], values: Sequence[str],
     return sink
 
 
+def mark_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Record that a batch has published its rows, of which there may be none."""
+    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append") \
+        .parquet(f"{root}/_published")
+
+
 def read_latest_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the highest batch id (a snapshot republished by every batch).
-
-    The snapshot is small (a top-k); the rows of the last batch are selected with a
-    semi join against the single newest batch id.
-    """
-    rows = spark.read.parquet(root)
-    newest = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(F.broadcast(newest), "batch_id", "left_semi").drop("batch_id").distinct()
+    """The rows that the newest marked batch published (a snapshot in every batch)."""
+    newest = spark.read.parquet(f"{root}/_published").agg(F.max("batch_id")).first()[0]
+    return (spark.read.parquet(root).filter(F.col("batch_id") == newest)
+            .drop("batch_id").distinct())

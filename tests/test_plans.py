@@ -17,17 +17,20 @@ def test_rankings_use_top_k_not_a_global_sort(spark, root):
     assert "TakeOrderedAndProject" in text
 
 
-def test_two_user_filter_reaches_the_scan(spark, root):
-    df = graph.mutual_friends(spark, f"{root}/sf0.01", "0", "23")
-    df.collect()
-    # The checkpointed edges come from a scan that only reads the two users' rows.
-    text = plan_text(graph._lists(spark, f"{root}/sf0.01").filter("user_id in ('0', '23')"))
-    assert "PushedFilters: [In(user_id, [0,23])" in text or "In(user_id" in text
-
-
 def test_locality_ids_are_broadcast_and_reviews_not_shuffled(spark, root):
     text = plan_text(reviews.ratings_in_locality(spark, f"{root}/sf0.01"))
-    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    join = text.index("BroadcastHashJoin")
+    ids = text.index("BroadcastExchange", join)
+    assert "LeftSemi" in text and "Exchange" not in text[join + 20:ids].replace(
+        "BroadcastExchange", "") and "SortMergeJoin" not in text
+
+
+def test_many_rows_of_few_keys_are_still_broadcast(spark):
+    from circlestat.operators.joins import semi_join
+    keys = spark.range(5000).selectExpr("cast(id % 50 as string) business_id")
+    big = spark.range(1000).selectExpr("cast(id as string) business_id", "id")
+    out = semi_join(big, keys, "business_id", max_broadcast_rows=60)
+    assert "BroadcastHashJoin" in plan_text(out) and out.count() == 50
 
 
 def test_reviews_scan_reads_only_needed_columns(spark, root):

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from circlestat.operators import friends as fr
@@ -102,7 +104,7 @@ def test_approximate_counts_with_sampling_keep_every_pair(spark, root):
     # estimates of large counts are unbiased in aggregate.
     within = sum(abs(r.mutual_count - exact[(r.user_a, r.user_b)])
                  <= max(1, 0.1 * exact[(r.user_a, r.user_b)]) for r in approx)
-    assert within >= 0.85 * len(approx)
+    assert within >= 0.95 * len(approx)
     big = [(r.mutual_count, exact[(r.user_a, r.user_b)]) for r in approx
            if exact[(r.user_a, r.user_b)] >= 40]
     assert big
@@ -122,17 +124,79 @@ def test_approximate_top_pairs_are_near_the_exact_top(spark, root):
         assert abs(r.mutual_count - true) <= 0.1 * true
 
 
-def test_ingest_rerun_replaces_without_duplicates(spark, root, tmp_path):
-    from circlestat.plans.ingest import ingest_reviews, typed_reviews
-    from circlestat.sources.versioned import read_version
+def test_ingest_completes_a_stopped_load_and_refuses_a_second(spark, root, tmp_path):
+    from circlestat.plans.ingest import ingest_reviews, review_rejects, typed_reviews
     source = f"{root}/sf0.001/review_lines.parquet"
     table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
-    ingest_reviews(spark, source, table, quarantine, "parquet")
-    ingest_reviews(spark, source, table, quarantine, "parquet")
     lines = spark.read.parquet(source)
-    assert rows_of(read_version(spark, table)) == rows_of(typed_reviews(lines))
-    assert read_version(spark, quarantine).count() + read_version(spark, table).count() \
-        == lines.count()
+    # Made up for the test: the first try ended between the two tables.
+    typed_reviews(lines).write.parquet(table)
+    (tmp_path / "q" / "_temporary" / "0").mkdir(parents=True)
+    ingest_reviews(spark, source, table, quarantine, "parquet")
+    with pytest.raises(FileExistsError):
+        ingest_reviews(spark, source, table, quarantine, "parquet")
+    assert rows_of(spark.read.parquet(table)) == rows_of(typed_reviews(lines))
+    assert rows_of(spark.read.parquet(quarantine)) == rows_of(review_rejects(lines))
+
+
+def test_text_jobs_complete_an_unfinished_output_only(spark, tmp_path):
+    from circlestat.sources.text_io import read_text_lines, write_text
+    lines = spark.createDataFrame([("a",), ("b",)], "line string")
+    out = tmp_path / "out"
+    (out / "_temporary" / "0").mkdir(parents=True)
+    write_text(lines, str(out))
+    with pytest.raises(AnalysisException):
+        write_text(lines, str(out))
+    assert rows_of(read_text_lines(spark, str(out))) == [("a",), ("b",)]
+
+
+def test_means_are_exact_sums_in_any_row_order(spark):
+    import random
+    from fractions import Fraction
+
+    from circlestat.operators.ratings import average_ratings, valid_reviews
+    random.seed(5)
+    stars = {f"b{i}": [f"{random.uniform(1, 5):.{random.randrange(1, 15)}f}"
+                       for _ in range(50)] for i in range(40)} | {"b": ["4.1"] * 3}
+    rows = [(b, s) for b, own in stars.items() for s in own]
+    want = {b: float(sum(map(Fraction, own))) / len(own) for b, own in stars.items()}
+    assert want["b"] == 4.1000000000000005
+    for _ in range(2):
+        random.shuffle(rows)
+        df = spark.createDataFrame(rows, "business_id string, stars string").repartition(5)
+        got = average_ratings(valid_reviews(df)).collect()
+        assert {r.business_id: r.avg_rating for r in got} == want
+
+
+def test_estimates_keep_their_bound_for_large_sets(spark):
+    """Made-up users with 12,000 friends each and from none to nearly all in common."""
+    sets = {f"u{i:02}": set(range(i * 700, i * 700 + 12_000)) for i in range(16)}
+    rows = [(u, [str(x) for x in own] + [v for v in sets if v != u]) for u, own in sets.items()]
+    lists = spark.createDataFrame(rows, "user_id string, friends array<string>")
+    edges = fr.friend_edges(lists)
+    exact = {(a, b): len(sets[a] & sets[b]) + len(sets) - 2 for a in sets for b in sets if a < b}
+    got = mu.approx_mutual_friend_counts(edges).collect()
+    within = [abs(r.mutual_count - exact[r.user_a, r.user_b])
+              <= max(1, 0.1 * exact[r.user_a, r.user_b]) for r in got]
+    assert len(got) == len(exact) and sum(within) >= 0.95 * len(exact)
+    top = mu.approx_top_pairs(edges, 5).collect()
+    assert [r.mutual_count for r in top] == sorted(exact.values(), reverse=True)[:5]
+    assert rows_of(mu.all_mutual_friend_counts(edges)) == sorted(
+        (a, b, n) for (a, b), n in exact.items())
+
+
+def test_no_join_key_meets_all_pairs_of_a_dense_group(spark, monkeypatch):
+    """Made-up users who all list each other, with blocks of ten rows."""
+    monkeypatch.setattr(mu, "BLOCK_ROWS", 10)
+    names = [f"{i:02}" for i in range(60)]
+    probed = spark.createDataFrame(
+        [(a, b, a, b, 59) for a in names for b in names if a < b],
+        "user_a string, user_b string, probe string, other string, small_degree int")
+    members = spark.createDataFrame([(a, b) for a in names for b in names if a != b],
+                                    "probe string, candidate string")
+    joined = mu.join_members(probed, members)
+    assert joined.count() == probed.count() * 59
+    assert "chunk" in joined._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_hot_user_paths_give_the_same_results(spark, root):

@@ -128,3 +128,28 @@ def test_compacted_keyed_table_reads_the_same(spark, root, tmp_path, review_drop
     assert os.path.isdir(f"{out}/_snapshot/batch_id=1")
     current = read_current(spark, out, ["business_id"], ["review_count", "avg_rating"])
     assert rows_of(current) == rows_of(reviews.avg_rating(spark, f"{root}/sf0.01"))
+
+
+def test_streams_read_tables_stored_as_folders(spark, root, tmp_path):
+    from circlestat.plans import graph, reviews, streams
+    for table in ("friend_lists", "business_reviews", "business_listings", "review_lines"):
+        rows = spark.read.parquet(f"{root}/sf0.001/{table}.parquet")
+        rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    data = str(tmp_path)
+    assert rows_of(streams.streaming_mutual_friend_counts(spark, data)) == \
+        rows_of(graph.mutual_friend_counts(spark, data))
+    assert rows_of(streams.streaming_avg_rating(spark, data)) == \
+        rows_of(reviews.avg_rating(spark, data))
+    assert rows_of(streams.streaming_top_rated_businesses(spark, data)) == \
+        rows_of(reviews.top_rated_businesses(spark, data))
+    assert streams.streaming_review_ingest(spark, data).count() > 0
+
+
+def test_a_batch_without_rows_empties_the_published_top(spark, tmp_path):
+    from circlestat.streaming.tables import append_batch, mark_batch, read_latest_batch
+    top, root = spark.createDataFrame([("b", 5.0)], "business_id string, avg_rating double"), \
+        str(tmp_path / "top")
+    for batch_id, rows in enumerate((top, top.limit(0))):
+        append_batch(rows, root, batch_id)
+        mark_batch(spark, root, batch_id)
+        assert read_latest_batch(spark, root).count() == 1 - batch_id
