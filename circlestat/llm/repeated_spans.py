@@ -20,6 +20,7 @@ from circlestat.llm.workspace import hash_filter, passes, stored
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
+WORDS_A_CUT = 10
 LONGEST_SENTENCE = 24
 _LAST_ID = 2**63 - 1
 
@@ -27,16 +28,19 @@ _LAST_ID = 2**63 - 1
 def sentence_starts(words: Words) -> np.ndarray:
     """The first word of each sentence, and the number of words at the end.
 
-    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, with its line, or after
-    :data:`LONGEST_SENTENCE` words.
+    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or with its line. One in
+    :data:`WORDS_A_CUT` words, chosen by its hash, begins a sentence as well, so that long
+    sentences are cut alike wherever a copy of them begins. Where no such word comes for
+    :data:`LONGEST_SENTENCE` words, as when one word is repeated, the sentence is cut there.
     """
     size = len(words.hash)
     lines = np.zeros(len(words.data) + 1, np.int32)
     np.cumsum(words.data == 10, out=lines[1:])
     last = words.data[words.end - 1]
-    new = np.ones(size, bool)
-    new[1:] = ((words.text[1:] != words.text[:-1]) | np.isin(last[:-1], list(b".!?"))
-               | (lines[words.start[1:]] != lines[words.end[:-1]]))
+    new = words.hash % np.uint64(WORDS_A_CUT) == 0
+    new[:1] = True
+    new[1:] |= ((words.text[1:] != words.text[:-1]) | np.isin(last[:-1], list(b".!?"))
+                | (lines[words.start[1:]] != lines[words.end[:-1]]))
     starts = np.flatnonzero(new)
     place = np.arange(size) - np.repeat(starts, np.diff(np.append(starts, size)))
     return np.append(np.flatnonzero(place % LONGEST_SENTENCE == 0), size)
