@@ -16,15 +16,17 @@ from circlestat.llm.repeated_spans import without_repeated_spans
 from circlestat.llm.source_mixing import mix_sources
 from circlestat.llm.workspace import load, stored
 
-#: The same document in every stage: its id and text.
-_KEY = F.xxhash64("doc_id", "text")
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the hash of id and text that the operators' verdicts carry."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     verdicts = judge_quality(docs, load(spark, sf_dir, "labels"))
     rejected = verdicts.where("not kept").select("row_key").distinct()
-    return (docs.withColumn("row_key", _KEY).join(rejected, "row_key", "left_anti")
+    return (_with_key(docs).join(rejected, "row_key", "left_anti")
             .select(docs.columns))
 
 
@@ -44,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each source has its share of the words."""
     copies = mix_sources(docs).where("copies > 0").groupBy("row_key").agg(
         F.max("copies").alias("copies"))
-    return (docs.withColumn("row_key", _KEY).join(copies, "row_key")
+    return (_with_key(docs).join(copies, "row_key")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(docs.columns))
 
