@@ -6,9 +6,10 @@ over thousands of directions. A vector is filed under every direction that it ex
 threshold for. Vectors at a cosine of 0.95 share a direction almost surely, unrelated ones
 rarely, and all pairs under one direction are verified exactly.
 
-Each direction's vectors are cut into blocks, and each pair of blocks is one group of
-bounded size. Pairs are counted under the first direction they share only, and leave a group
-as counts and spanning links, never as pairs.
+Equal vectors are compared once and carry their number. Each direction's vectors are cut into
+blocks, and each pair of blocks is one group of bounded size. Pairs are counted under the
+first direction they share only, and leave a group as counts and spanning links, never as
+pairs.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _filed(vectors: DataFrame) -> DataFrame:
-    """``(key, vector, size, directions)`` for ``vectors (key, vector)``."""
+    """``(key, vector, copies, size, directions)`` for ``vectors (key, vector, copies)``."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column(1).value_lengths().to_numpy()
@@ -78,13 +79,13 @@ def _filed(vectors: DataFrame) -> DataFrame:
                 row, direction = exceeded_directions(unit)
                 cuts = np.searchsorted(row, np.arange(len(unit) + 1)).astype(np.int32)
                 yield pa.record_batch(
-                    [own.column(0), own.column(1), pa.array(np.full(len(unit), size, np.int32)),
+                    [*own.columns, pa.array(np.full(len(unit), size, np.int32)),
                      pa.ListArray.from_arrays(pa.array(cuts),
                                               pa.array(direction.astype(np.int32)))],
-                    ["key", "vector", "size", "directions"])
+                    ["key", "vector", "copies", "size", "directions"])
 
-    return vectors.mapInArrow(
-        make, "key long, vector array<double>, size int, directions array<int>")
+    return vectors.select("key", "vector", "copies").mapInArrow(
+        make, "key long, vector array<double>, copies long, size int, directions array<int>")
 
 
 def _spanning(linked: np.ndarray) -> np.ndarray:
@@ -121,7 +122,7 @@ def _verify(cosine: float):
         new = linked & (before @ before.T == 0)
         root = _spanning(linked)
         some = linked.any(1)
-        return pa.table({"key": key[some], "links": new.sum(1)[some].astype(np.int64),
+        return pa.table({"key": key[some], "links": (new @ table["copies"].to_numpy())[some],
                          "other": key[root[some]]})
 
     return links
@@ -140,9 +141,13 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id",
     vector = F.col(vector_col).cast("array<double>")
     good = (F.size(vector) > 0) & F.forall(vector, lambda x: F.coalesce(
         F.abs(x) < float("inf"), F.lit(False))) & F.exists(vector, lambda x: x != 0)
-    rows = vectors.select(F.col(id_col).alias("id"), F.xxhash64(id_col, vector_col).alias("key"),
-                          F.coalesce(good, F.lit(False)).alias("good"), vector.alias("vector"))
-    distinct = rows.where("good").groupBy("key").agg(F.first("vector").alias("vector"))
+    good = F.coalesce(good, F.lit(False))
+    # Vectors that link with nothing are told apart by their id.
+    key = F.when(good, F.xxhash64(vector)).otherwise(F.xxhash64(F.lit("alone"), id_col, vector_col))
+    rows = vectors.select(F.col(id_col).alias("id"), key.alias("key"), good.alias("good"),
+                          vector.alias("vector"))
+    distinct = (rows.where("good").groupBy("key", "id").agg(F.first("vector").alias("vector"))
+                .groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
     filed = stored(_filed(distinct), "filed-vectors")
     entry = filed.select("*", F.explode("directions").alias("direction"))
 
@@ -158,7 +163,9 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id",
     found = stored(dealt.groupBy("size", "direction", "low", "high").applyInArrow(
         _verify(cosine), "key long, links long, other long"), "vector-links")
 
-    counts = found.groupBy("key").agg(F.sum("links").alias("n_links"))
+    counts = (filed.select("key", F.expr("copies - 1").alias("links"))
+              .unionAll(found.select("key", "links"))
+              .groupBy("key").agg(F.sum("links").alias("n_links")))
     groups = components(found.toDF("a", "links", "b"))
     named = (rows.select("id", "key").join(counts, "key", "left")
              .join(groups.withColumnRenamed("node", "key"), "key", "left")

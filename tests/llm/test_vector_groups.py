@@ -29,6 +29,7 @@ def test_links_match_all_pairs(spark, monkeypatch):
     for copies in (1,) * 200 + (2,) * 60 + (9,) * 10 + (300,):
         centre = random.standard_normal(64)
         parts.append(centre + 0.2 * random.standard_normal((copies, 64)))
+    parts += [np.concatenate(parts)[:100], np.repeat(parts[-1][:1], 150, axis=0)]  # equal ones
     vectors = np.concatenate(parts).astype(np.float32)
     n_links, root = brute(vectors)
     got = result(spark, [(i, v.tolist(), 1, "x") for i, v in enumerate(vectors)])
