@@ -1,6 +1,7 @@
 """Command-line jobs.
 
     python -m circlestat mutual-friends    FRIENDS OUT USER_A USER_B
+    python -m circlestat mutual-friends-of  FRIENDS OUT USER
     python -m circlestat mutual-friends-batch FRIENDS REQUESTS OUT
     python -m circlestat top-pairs         FRIENDS OUT [--k 10]
     python -m circlestat top-rated         REVIEWS BUSINESSES STAGING OUT [--k 10]
@@ -17,6 +18,7 @@
     python -m circlestat stream-top-rated REVIEWS LISTINGS OUT CHECKPOINT [--k 10] [--once]
     python -m circlestat stream-locality-ratings REVIEWS LISTINGS OUT CHECKPOINT [--once]
     python -m circlestat stream-mutual-friend-counts FRIEND_LISTS OUT CHECKPOINT [--once]
+    python -m circlestat stream-top-pairs FRIEND_LISTS OUT CHECKPOINT [--k 10] [--once]
 
 Inputs are text files or folders (``--format parquet`` reads ``(line_no, line)`` tables);
 REQUESTS is a parquet table with ``user_a`` and ``user_b``.  Output folders must not exist.
@@ -45,6 +47,10 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("out")
     s.add_argument("user_a")
     s.add_argument("user_b")
+    s = sub.add_parser("mutual-friends-of")
+    s.add_argument("friends")
+    s.add_argument("out")
+    s.add_argument("user")
     s = sub.add_parser("mutual-friends-batch")
     s.add_argument("friends")
     s.add_argument("requests")
@@ -76,6 +82,7 @@ def parser() -> argparse.ArgumentParser:
         "stream-top-rated": ("source", "listings", "out", "checkpoint"),
         "stream-locality-ratings": ("source", "listings", "out", "checkpoint"),
         "stream-mutual-friend-counts": ("source", "out", "checkpoint"),
+        "stream-top-pairs": ("source", "out", "checkpoint"),
     }
     for job, names in streams.items():
         s = sub.add_parser(job)
@@ -98,6 +105,8 @@ def main(argv: list[str] | None = None) -> None:
     fmt = args.format
     if args.job == "mutual-friends":
         jobs.run_mutual_friends_job(spark, args.friends, args.out, args.user_a, args.user_b, fmt)
+    elif args.job == "mutual-friends-of":
+        jobs.run_mutual_friends_of_user_job(spark, args.friends, args.out, args.user, fmt)
     elif args.job == "mutual-friends-batch":
         jobs.run_mutual_friends_batch_job(spark, args.friends, spark.read.parquet(args.requests),
                                           args.out, fmt)
@@ -134,6 +143,9 @@ def start_stream(spark, args) -> list:
     if args.job == "stream-mutual-friend-counts":
         rows = sf.friend_list_stream(spark, args.source)
         return [sf.start_mutual_friend_counts(rows, args.out, args.checkpoint, once)]
+    if args.job == "stream-top-pairs":
+        rows = sf.friend_list_stream(spark, args.source)
+        return [sf.start_top_pairs(rows, args.out, args.checkpoint, args.k, once)]
     reviews = sr.review_stream(spark, args.source)
     if args.job == "stream-avg-rating":
         return [sr.start_avg_rating(reviews, args.out, args.checkpoint, once)]

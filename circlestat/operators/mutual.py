@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from circlestat.operators.friends import (
-    HOT_DEGREE, degrees, edges_with_degrees, hot_users, reciprocal_pairs_with_degrees,
+    HOT_DEGREE, degrees, edges_with_degrees, filter_users, friend_edges, hot_users,
+    reciprocal_pairs_with_degrees,
 )
 from circlestat.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join
 from circlestat.session import cut_lineage
@@ -248,6 +249,43 @@ def mutual_friends_for_requests(requests: DataFrame, edges: DataFrame,
                                   hot_degree)
 
 
+def mutual_friends_of_two(friend_lists: DataFrame, user_a: str, user_b: str) -> DataFrame:
+    """``(user_a, user_b, mutual_friends)`` of two users, or no row if they are no pair.
+
+    The two users' rows are filtered at the scan and united by one aggregation on the
+    friend: a mutual friend is one that both list.
+    """
+    a, b = sorted((user_a, user_b), key=str.encode)
+    user, friend = F.col("user_id"), F.col("friend_id")
+    listed = (friend_edges(filter_users(friend_lists, [a, b]))
+              .groupBy("friend_id")
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.bool_or((user == a) & (friend == b)).alias("a_lists_b"),
+                   F.bool_or((user == b) & (friend == a)).alias("b_lists_a")))
+    both = listed.agg(
+        F.array_sort(F.collect_list(F.when(F.col("n") == 2, friend))).alias("mutual_friends"),
+        F.bool_or("a_lists_b").alias("a_lists_b"), F.bool_or("b_lists_a").alias("b_lists_a"))
+    return (both.filter(F.col("a_lists_b") & F.col("b_lists_a") & F.lit(a != b))
+            .select(F.lit(a).alias("user_a"), F.lit(b).alias("user_b"), "mutual_friends"))
+
+
+def mutual_friends_with_all(edges: DataFrame, user: str) -> DataFrame:
+    """``(user_a, user_b, mutual_friends, mutual_count)`` of one user's reciprocal pairs.
+
+    Only the sets of the user and of its reciprocal friends are read by the joins.
+    """
+    out = edges.filter(F.col("user_id") == user).select(F.col("friend_id").alias("other"))
+    back = edges.filter(F.col("friend_id") == user).select(F.col("user_id").alias("other"))
+    others = out.join(back, "other", "left_semi").filter(F.col("other") != user)
+    users = others.select(F.col("other").alias("user_id")).unionByName(
+        edges.sparkSession.createDataFrame([(user,)], "user_id string"))
+    local = edges_of_users(edges, users)
+    pairs = others.select(F.least(F.lit(user), F.col("other")).alias("user_a"),
+                          F.greatest(F.lit(user), F.col("other")).alias("user_b"))
+    hot, n_hot = hot_users(local)
+    return mutual_friend_lists_of(attach_degrees(pairs, local), local, hot, n_hot)
+
+
 def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pairs with the largest ``mutual_count``; ties by ``user_a, user_b``.
 

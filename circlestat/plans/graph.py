@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from circlestat.operators import friends as fr
 from circlestat.operators import mutual as mu
+from circlestat.operators import separation as sep
 from circlestat.sources.tables import load_table
 
 
@@ -72,10 +73,7 @@ def mutual_friends(spark: SparkSession, data_dir: str,
 
     The filter on the two users reaches the parquet scan, so only their rows are read.
     """
-    lists = _lists(spark, data_dir).filter(F.col("user_id").isin(user_a, user_b))
-    request = spark.createDataFrame([(user_a, user_b)], "user_a string, user_b string")
-    return mu.mutual_friends_for_requests(request, fr.friend_edges(lists)).select(
-        "user_a", "user_b", "mutual_friends")
+    return mu.mutual_friends_of_two(_lists(spark, data_dir), user_a, user_b)
 
 
 def mutual_friends_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +83,8 @@ def mutual_friends_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutual_friends_of_user(spark: SparkSession, data_dir: str, user: str = "0") -> DataFrame:
-    """Every reciprocal friend of one user, with the friends they share.
-
-    Only the sets of the user and of its reciprocal friends are read by the joins.
-    """
-    edges = _edges(spark, data_dir)
-    out = edges.filter(F.col("user_id") == user).select(F.col("friend_id").alias("other"))
-    back = edges.filter(F.col("friend_id") == user).select(F.col("user_id").alias("other"))
-    others = out.join(back, "other", "left_semi").filter(F.col("other") != user)
-    users = others.select(F.col("other").alias("user_id")).unionByName(
-        spark.createDataFrame([(user,)], "user_id string"))
-    local = mu.edges_of_users(edges, users)
-    pairs = others.select(F.least(F.lit(user), F.col("other")).alias("user_a"),
-                          F.greatest(F.lit(user), F.col("other")).alias("user_b"))
-    hot, n_hot = fr.hot_users(local)
-    lists = mu.mutual_friend_lists_of(mu.attach_degrees(pairs, local), local, hot, n_hot)
+    """Every reciprocal friend of one user, with the friends they share."""
+    lists = mu.mutual_friends_with_all(_edges(spark, data_dir), user)
     return lists.select(
         F.when(F.col("user_a") == user, F.col("user_b")).otherwise(F.col("user_a"))
         .alias("friend_id"),
@@ -135,3 +120,8 @@ def approx_top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int =
     lists = _lists(spark, data_dir)
     return mu.approx_top_pairs(fr.friend_edges(lists), k, exact_up_to,
                                hot=fr.hot_users_of_lists(lists))
+
+
+def degrees_of_separation(spark: SparkSession, data_dir: str, user: str = "0") -> DataFrame:
+    """How many reciprocal friendships separate one user from each user in reach."""
+    return sep.degrees_of_separation(_lists(spark, data_dir), user)

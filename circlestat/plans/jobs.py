@@ -72,12 +72,17 @@ def _friend_rows(spark: SparkSession, source: str, fmt: str) -> DataFrame:
 def run_mutual_friends_job(spark: SparkSession, source: str, output: str,
                            user_a: str, user_b: str, fmt: str = "text") -> None:
     """Write the mutual friends of two users as one line, or nothing if not a pair."""
-    rows = _friend_rows(spark, source, fmt).filter(F.col("user_id").isin(user_a, user_b))
-    request = spark.createDataFrame([(user_a, user_b)], "user_a string, user_b string")
-    lists = mu.mutual_friends_for_requests(request, fr.friend_edges(rows))
+    lists = mu.mutual_friends_of_two(_friend_rows(spark, source, fmt), user_a, user_b)
     write_text(mutual_friend_lines(lists), output)
 
 
+def run_mutual_friends_of_user_job(spark: SparkSession, source: str, output: str, user: str,
+                                   fmt: str = "text") -> None:
+    """Write one line for each reciprocal friend of a user, with the friends they share."""
+    edges = fr.friend_edges(_friend_rows(spark, source, fmt))
+    write_text(mutual_friend_lines(mu.mutual_friends_with_all(edges, user)), output)
+
+
 def run_mutual_friends_batch_job(spark: SparkSession, source: str, requests: DataFrame,
                                  output: str, fmt: str = "text") -> None:
     """Write one line per distinct requested reciprocal pair, in a single pass."""
@@ -188,6 +193,15 @@ def mutual_friends_job(spark: SparkSession, data_dir: str,
     return read_text_lines(spark, out)
 
 
+def mutual_friends_of_user_job(spark: SparkSession, data_dir: str,
+                               user: str = "0") -> DataFrame:
+    """Run the one-user job on ``friend_lines``; return its lines."""
+    out = fresh_work_dir(spark, "mutual_friends_of_user_job")
+    run_mutual_friends_of_user_job(spark, table_path(data_dir, "friend_lines"), out, user,
+                                   fmt="parquet")
+    return read_text_lines(spark, out)
+
+
 def mutual_friends_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job for every pair in ``pair_requests``; return its lines."""
     out = fresh_work_dir(spark, "mutual_friends_batch_job")

@@ -76,3 +76,12 @@ def streaming_mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFr
     rows = sf.friend_list_stream(spark, *stream_location(spark, data_dir, "friend_lists"))
     _await(sf.start_mutual_friend_counts(rows, f"{work}/out", f"{work}/checkpoint"))
     return sf.read_mutual_friend_counts(spark, f"{work}/out")
+
+
+def streaming_top_mutual_friend_pairs(spark: SparkSession, data_dir: str,
+                                      k: int = 10) -> DataFrame:
+    """Stream ``friend_lists`` and return the last published ``k`` pairs."""
+    work = fresh_work_dir(spark, "streaming_top_mutual_friend_pairs")
+    rows = sf.friend_list_stream(spark, *stream_location(spark, data_dir, "friend_lists"))
+    _await(sf.start_top_pairs(rows, f"{work}/out", f"{work}/checkpoint", k))
+    return read_latest_batch(spark, f"{work}/out/top")

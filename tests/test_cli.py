@@ -20,6 +20,8 @@ def test_mutual_friends_and_top_pairs_jobs(spark, tmp_path):
     friends.write_text(FRIENDS)
     main(["mutual-friends", str(friends), str(tmp_path / "mf"), "2", "1"])
     assert lines(spark, str(tmp_path / "mf")) == ["1,2\t10,3,7"]
+    main(["mutual-friends-of", str(friends), str(tmp_path / "of"), "4"])
+    assert lines(spark, str(tmp_path / "of")) == ["3,4\t4"]
     main(["top-pairs", str(friends), str(tmp_path / "top"), "--k", "3"])
     assert lines(spark, str(tmp_path / "top")) == ["1,2\t3", "1,10\t1", "1,3\t1"]
     with pytest.raises(Exception):

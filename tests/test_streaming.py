@@ -100,6 +100,25 @@ def test_mutual_friend_counts_stream_and_replay(spark, root, tmp_path):
     assert rows_of(sf.read_mutual_friend_counts(spark, out)) == expected
 
 
+def test_a_small_batch_recounts_only_the_pairs_it_touches(spark, tmp_path):
+    schema, out = "user_id string, friends array<string>", str(tmp_path / "out")
+    # Made up: 1, 2 and 3 list each other; 8 and 9 do; later 3 also lists 9.
+    first = spark.createDataFrame([("1", ["2", "3"]), ("2", ["1", "3"]), ("3", ["1", "2"]),
+                                   ("8", ["9"]), ("9", ["8", "3"])], schema)
+    sf.update_top(first, 0, out, 2)
+    top = lambda: rows_of(read_latest_batch(spark, f"{out}/top"))
+    assert top() == [("1", "2", 1), ("1", "3", 1)]
+    second = spark.createDataFrame([("3", ["9", "8"]), ("1", ["2"])], schema)
+    for _ in range(2):  # the second time as after a failure
+        sf.update_top(second, 1, out, 2)
+        changed = spark.read.parquet(f"{out}/counts/batch_id=1").distinct()
+        assert rows_of(changed) == [("1", "3", 1), ("2", "3", 1), ("3", "9", 1)]
+        assert top() == [("1", "2", 1), ("1", "3", 1)]
+    third = spark.createDataFrame([("9", ["2", "1"]), ("2", ["9"])], schema)
+    sf.update_top(third, 2, out, 2)
+    assert top() == [("2", "3", 2), ("3", "9", 3)]
+
+
 def test_review_ingest_stream_restart_never_repeats(spark, root, tmp_path):
     lines = load_table(spark, f"{root}/sf0.01", "review_lines")
     src, cp = str(tmp_path / "src"), str(tmp_path / "cp")
