@@ -131,12 +131,15 @@ def without_repeated_spans(documents: DataFrame, id_col: str = "doc_id",
     firsts = (runs.groupBy("run")
               .agg(F.min(F.struct("id", "key", "start")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
+    # A span is one number, its start in the upper and its end in the lower 32 bits.
+    span = F.expr("shiftleft(start, 32) | stop")
     cuts = (runs.join(firsts, "run").where("struct(id, key, start) != first")
-            .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop")))
-                                .alias("cuts")))
+            .groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("cuts")))
     cuts = stored(cuts, "repeated-spans")
     kept = F.expr("""
-        aggregate(cuts, struct(0L as at, '' as done),
+        aggregate(transform(cuts, c -> struct(shiftright(c, 32) as start,
+                                              c & 4294967295L as stop)),
+            struct(0L as at, '' as done),
             (a, c) -> struct(greatest(a.at, c.stop) as at,
                              if(c.start > a.at,
                                 concat(a.done, substring(text, cast(a.at + 1 as int),
