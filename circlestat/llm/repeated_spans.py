@@ -120,10 +120,9 @@ def without_repeated_spans(documents: DataFrame, id_col: str = "doc_id",
     that repeat with the same id and text are one document and treated alike. All columns
     stay as they are, but an existing ``removed_chars`` is replaced.
     """
+    key = F.xxhash64(id_col, text_col).alias("key")
     rows = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
-        F.col(text_col).cast("string").alias("text"),
-        F.xxhash64(id_col, text_col).alias("key"),
+        F.col(text_col).cast("string").alias("text"), key,
         F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"))
     repeated = _run_counts(rows.select("text")).where("count > 1")
     runs = stored(_runs(rows.select("text", "id", "key"), hash_filter(repeated, F.col("run"))),
@@ -146,7 +145,11 @@ def without_repeated_spans(documents: DataFrame, id_col: str = "doc_id",
                                                          cast(c.start - a.at as int))),
                                 a.done) as done),
             a -> concat(a.done, substring(text, cast(a.at + 1 as int), 2147483647)))""")
-    cut = (rows.join(cuts, "key", "left")
+    # The text travels once, inside its row.
+    cut = (documents.select(
+               F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), key)
+           .join(cuts, "key", "left")
+           .select("row", "cuts", F.col(f"row.`{text_col}`").cast("string").alias("text"))
            .select("row", "text", F.when(F.col("cuts").isNull(), F.col("text"))
                    .otherwise(kept).alias("kept")))
     return cut.select(
