@@ -22,6 +22,7 @@ MIN_SENTENCES = 2
 MIN_WORDS = 20
 WORDS_A_CUT = 10
 LONGEST_SENTENCE = 24
+HOT_SHARE = 1000
 _LAST_ID = 2**63 - 1
 
 
@@ -109,6 +110,27 @@ def _runs(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
     return documents.mapInArrow(make, "run long, id long, key long, start long, stop long")
 
 
+def later_copies(runs: DataFrame, hot_share: int = HOT_SHARE) -> DataFrame:
+    """``(key, span)`` of every run but the first of its kind.
+
+    A span is one number, its start in the upper and its end in the lower 32 bits. Runs with
+    more than one in ``hot_share`` of all rows, of which there are fewer than ``hot_share``,
+    meet a broadcast, so that no task holds all copies of a common passage.
+    """
+    limit = runs.count() // hot_share
+    runs = runs.select("run", "id", "key", F.expr("shiftleft(start, 32) | stop").alias("span"))
+    firsts = (runs.groupBy("run")
+              .agg(F.min(F.struct("id", "key", "span")).alias("first"), F.count("*").alias("n"))
+              .where("n > 1"))
+    hot = F.broadcast(firsts.where(F.col("n") > limit).select("run", "first"))
+    marked = runs.join(hot, "run", "left")
+    rest = (marked.where("first is null").drop("first")
+            .join(firsts.where(F.col("n") <= limit), "run"))
+    later = "struct(id, key, span) != first"
+    return (marked.where("first is not null").where(later).select("key", "span")
+            .unionAll(rest.where(later).select("key", "span")))
+
+
 def without_repeated_spans(documents: DataFrame, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """``documents`` with repeated passages cut from ``text_col``, and ``removed_chars``.
@@ -120,21 +142,15 @@ def without_repeated_spans(documents: DataFrame, id_col: str = "doc_id",
     that repeat with the same id and text are one document and treated alike. All columns
     stay as they are, but an existing ``removed_chars`` is replaced.
     """
+    text = F.col(text_col).cast("string")
     key = F.xxhash64(id_col, text_col).alias("key")
     rows = documents.select(
-        F.col(text_col).cast("string").alias("text"), key,
-        F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"))
+        text.alias("text"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
+        key)
     repeated = _run_counts(rows.select("text")).where("count > 1")
-    runs = stored(_runs(rows.select("text", "id", "key"), hash_filter(repeated, F.col("run"))),
-                  "sentence-runs")
-    firsts = (runs.groupBy("run")
-              .agg(F.min(F.struct("id", "key", "start")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    # A span is one number, its start in the upper and its end in the lower 32 bits.
-    span = F.expr("shiftleft(start, 32) | stop")
-    cuts = (runs.join(firsts, "run").where("struct(id, key, start) != first")
-            .groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("cuts")))
-    cuts = stored(cuts, "repeated-spans")
+    runs = stored(_runs(rows, hash_filter(repeated, F.col("run"))), "sentence-runs")
+    cuts = stored(later_copies(runs).groupBy("key")
+                  .agg(F.sort_array(F.collect_set("span")).alias("cuts")), "repeated-spans")
     kept = F.expr("""
         aggregate(transform(cuts, c -> struct(shiftright(c, 32) as start,
                                               c & 4294967295L as stop)),

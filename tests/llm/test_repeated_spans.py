@@ -1,4 +1,4 @@
-from circlestat.llm.repeated_spans import without_repeated_spans
+from circlestat.llm.repeated_spans import later_copies, without_repeated_spans
 
 OWN = [f"Own{i} text number {i} says only this. It ends here with {i * 7} things." for i in range(9)]
 
@@ -42,3 +42,14 @@ def test_odd_rows(spark, rng):
     assert got == sorted([(1, None), (2, ""), (3, "Short. Text."), (4, "Short. Text."), (6, p),
                           (6, p), (None, ""), (8, " \n ")], key=str)
     assert cut(spark, []) == []
+
+
+def test_common_runs_give_the_same_copies_as_rare_ones(spark):
+    # Run 7 is in every document, run 8 in two, run 9 in one.
+    rows = [(7, i, 100 + i, 5, 9) for i in range(40)] + [
+        (8, 3, 103, 20, 30), (8, 1, 101, 40, 50), (8, 1, 101, 60, 70), (9, 2, 102, 0, 4)]
+    runs = spark.createDataFrame(rows, "run long, id long, key long, start long, stop long")
+    expected = sorted([(100 + i, 5 << 32 | 9) for i in range(1, 40)]
+                      + [(103, 20 << 32 | 30), (101, 60 << 32 | 70)])
+    for hot_share in (1, 4, 1000):  # no run is common, only run 7 is, all are
+        assert sorted(map(tuple, later_copies(runs, hot_share).collect())) == expected
