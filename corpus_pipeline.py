@@ -31,9 +31,17 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
-    extra = (near_copy_groups(docs).where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-copies, the one with the smallest id.
+
+    Rows that share that id, and null ids, are told apart by their text, then by a row number.
+    Rows without words are nobody's copies and stay.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_copy_groups(rows, "row_number").select("row_number", "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("doc_id", "text"), "row_number")
+    best = (groups.join(rows.select("row_number", rank.alias("rank")), "row_number")
+            .groupBy("component_id").agg(F.min("rank")["row_number"].alias("row_number")))
+    return rows.join(best, "row_number", "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
