@@ -1,6 +1,8 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-Random directions are combined from a code for each half of the dimensions: the score of a
+Vectors are first turned at random into a space of at least 64 dimensions, which keeps their
+cosines and spreads each one over all dimensions, also those that are short or mostly zero.
+Random directions are then combined from a code for each half of the dimensions: the score of a
 combined direction is the sum of two short scores, so a few hundred short products decide
 over thousands of directions. A vector is filed under every direction that it exceeds a
 threshold for. Vectors at a cosine of 0.95 share a direction almost surely, unrelated ones
@@ -31,9 +33,17 @@ CODE_SIZE = 128
 DEVIATIONS = 3.1
 LEAST_DIRECTIONS = 20
 BLOCK_ROWS = 2048
+LEAST_DIMENSIONS = 64
 _SEED = 4
 
 
+@lru_cache(maxsize=4)
+def _rotation(dimensions: int) -> np.ndarray:
+    """A fixed random matrix with orthonormal rows, at least :data:`LEAST_DIMENSIONS` wide."""
+    shape = max(dimensions, LEAST_DIMENSIONS), dimensions
+    return np.linalg.qr(np.random.RandomState(_SEED + 1).standard_normal(shape))[0].T
+
+
 @lru_cache(maxsize=16)
 def _codes(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """Unit directions for the first and the second half of the dimensions."""
@@ -48,12 +58,13 @@ def exceeded_directions(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     A vector that exceeds few is filed under its :data:`LEAST_DIRECTIONS` best ones.
     """
-    first, second = _codes(unit.shape[1])
+    rotation = _rotation(unit.shape[1])
+    first, second = _codes(rotation.shape[1])
     half = first.shape[1]
-    threshold = DEVIATIONS * np.sqrt(2 / unit.shape[1])
+    threshold = DEVIATIONS * np.sqrt(2 / rotation.shape[1])
     rows, directions = [], []
     for at in range(0, len(unit), 256):
-        part = unit[at:at + 256]
+        part = unit[at:at + 256] @ rotation
         scores = ((part[:, :half] @ first.T)[:, :, None]
                   + (part[:, half:] @ second.T)[:, None, :]).reshape(len(part), -1)
         least = np.partition(scores, -LEAST_DIRECTIONS, axis=1)[:, -LEAST_DIRECTIONS]

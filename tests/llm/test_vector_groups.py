@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from circlestat.llm import vector_groups
 from circlestat.llm.vector_groups import near_vector_groups
@@ -40,6 +41,24 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("filled, length", [(32, 64), (48, 768), (3, 3), (2, 2)])
+def test_padded_and_short_vectors_are_found(spark, filled, length):
+    random = np.random.RandomState(5)
+    centres = random.standard_normal((300, filled))
+    near = centres + 0.15 * random.standard_normal(centres.shape)
+    vectors = np.zeros((600, length), np.float32)
+    vectors[:, :filled] = np.concatenate([centres, near])
+    n_links, _ = brute(vectors)
+    got = result(spark, [(i, v.tolist(), 1, "x") for i, v in enumerate(vectors)])
+    assert all(r.n_links <= n_links[r.vec_id] for r in got)
+    assert sum(r.n_links for r in got) >= 0.99 * n_links.sum()
+
+
+def test_vectors_that_differ_in_a_small_last_component(spark):
+    rows = [(1, [1.0, 1.0, 0.01], 1, "x"), (2, [1.0, 1.0, -0.01], 1, "x")]
+    assert [(r.n_links, r.component_id) for r in result(spark, rows)] == [(1, 1), (1, 1)]
+
+
 def test_odd_rows(spark):
     good, nan, inf = [1.0, 2.0, 3.0], float("nan"), float("inf")
     rows = [(1, None), (2, []), (3, [0.0, 0.0, 0.0]), (4, [1.0, None, 3.0]), (5, [nan, 2.0, 3.0]),
