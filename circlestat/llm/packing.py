@@ -2,8 +2,8 @@
 
 Documents are dealt at random into shards of a few thousand, and each shard is packed by
 best fit, largest first: a document goes to the sequence that it fills most tightly among
-those without a conflict. A conflict is another copy of the same text, or too many
-documents of the same source. Sequences are kept by the room they have left; each source
+those without a conflict. A conflict is another copy or near-copy of the same text, or too
+many documents of the same source. Sequences are kept by the room they have left; each source
 and each group of copies has a bitmap of the sequences closed to it, so the search steps up
 from the exact room needed until a bitmap operation leaves a sequence over.
 """
@@ -68,13 +68,15 @@ def best_fit(sizes: list[int], sources: list, copies: list, capacity: int,
 
 def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", capacity: int = CAPACITY,
-                   per_source: int = PER_SOURCE) -> DataFrame:
+                   per_source: int = PER_SOURCE, groups: DataFrame | None = None) -> DataFrame:
     """Where each document lies in sequences of at most ``capacity`` words.
 
     One row for each piece of a document: ``sequence_id``, ``start`` (its first word's place
     in the sequence), ``id_col``, ``first_word`` and ``n_words``. A document longer than a
     sequence fills whole sequences and packs the rest. No sequence holds two copies of one
     text, nor more than ``per_source`` documents of one source; null sources count as one.
+    ``groups (row_key, component_id)`` names the group of near-copies of each document, with
+    the hash of id and text as ``row_key``; no sequence then holds two documents of a group.
 
     Every row is packed, repeated ones too. A null or wordless text has one row with a null
     ``sequence_id`` and no words.
@@ -82,19 +84,28 @@ def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     size = F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     rows = stored(documents.select(
         F.col(id_col).cast("long").alias("id"), size.cast("long").alias("size"),
-        F.xxhash64(source_col).alias("source"), F.xxhash64(text_col).alias("copy")), "sizes")
+        F.xxhash64(source_col).alias("source"), F.xxhash64(text_col).alias("copy"),
+        F.xxhash64(id_col, text_col).alias("row_key")), "sizes")
     shards = max(1, -(-rows.count() // SHARD_ROWS))
     # Equal rows are dealt apart by their order within a task's input, which is stored.
     dealt = rows.where("size > 0").withColumn("shard", F.pmod(
         F.xxhash64("id", "copy", F.monotonically_increasing_id()), F.lit(shards)).cast("int"))
+    if groups is None:
+        dealt = dealt.withColumn("group", F.col("copy"))
+    else:
+        named = stored(groups.groupBy("row_key").agg(F.min("component_id").alias("group")),
+                       "copy-groups")
+        dealt = (dealt.join(named, "row_key", "left")
+                 .withColumn("group", F.coalesce("group", "copy")))
+    dealt = dealt.drop("row_key")
 
     def pack(table: pa.Table) -> pa.Table:
-        columns = {c: table[c].to_numpy() for c in ("id", "size", "source", "copy")}
+        columns = {c: table[c].to_numpy() for c in ("id", "size", "source", "copy", "group")}
         rest = columns["size"] % capacity
         order = np.lexsort((table["id"].fill_null(-1).to_numpy(), columns["copy"], -rest))
         order = order[rest[order] > 0]
         chosen = best_fit(rest[order].tolist(), columns["source"][order].tolist(),
-                          columns["copy"][order].tolist(), capacity, per_source)
+                          columns["group"][order].tolist(), capacity, per_source)
         used = max(chosen, default=-1) + 1
         whole = np.repeat(np.arange(len(rest)), columns["size"] // capacity)
         piece = np.concatenate([order, whole])

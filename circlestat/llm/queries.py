@@ -21,8 +21,10 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 words."""
-    return pack_documents(load(spark, data_dir, "documents"))
+    """All documents packed into sequences of 2,048 words, near-copies apart."""
+    documents = load(spark, data_dir, "documents")
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    return pack_documents(documents, groups=near_copy_groups(keyed, "row_key"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 from circlestat.llm.packing import best_fit, pack_documents
+from circlestat.llm.queries import packed_documents
 
 
 def plain_best_fit(sizes, sources, copies, capacity, per_source):
@@ -51,6 +52,17 @@ def test_every_word_is_packed_once_without_conflicts(spark, rng):
     assert {r.doc_id for r in got if r.sequence_id is None} >= {9000}
 
 
+def test_near_copies_lie_in_different_sequences(spark, tmp_path):
+    """Copies that differ in a word, in case or in a space."""
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join(words).upper(), "  ".join(words), " ".join(words[:-1] + ["x"])]
+    rows = [(i, text, str(i)) for i, text in enumerate(texts)] + [(9, "some other text", "9")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.sequence_id for r in packed_documents(spark, str(tmp_path)).collect()}
+    assert len(got) == 5 and len({got[i] for i in range(4)}) == 4
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert pack_documents(df).collect() == []
