@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from circlestat.llm import source_mixing
 from circlestat.llm.source_mixing import mix_sources, route_tokens, source_targets
 
 SCHEMA = "doc_id long, text string, source string, size string, copies int"
@@ -70,3 +71,15 @@ def test_overlapping_sources(spark):
     got = mix_sources(df).collect()
     assert {r.source_size for r in got} == {400, 600}
     assert all(r.taken <= 20 for r in got)
+
+
+def test_many_sources_are_mixed_like_few(spark, rng, monkeypatch):
+    rows = [(i, "w " * rng.randrange(0, 50), [f"host{min(int(rng.expovariate(0.1)), 40)}"])
+            for i in range(600)]
+    rows += [(600 + i, "w " * 9, [["x", "y"], ["x"], [None]][i % 3]) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source array<string>")
+    few = sorted(mix_sources(df).collect())
+    monkeypatch.setattr(source_mixing, "MAX_PATTERNS", 5)
+    many = sorted(mix_sources(df).collect())
+    assert [r.target for r in many] == pytest.approx([r.target for r in few])
+    assert [r[:3] + r[4:] for r in many] == [r[:3] + r[4:] for r in few]
