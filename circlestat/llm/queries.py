@@ -10,9 +10,11 @@ from circlestat.llm.ngram_join import near_copy_groups
 from circlestat.llm.packing import pack_documents
 from circlestat.llm.quality_rules import judge_quality
 from circlestat.llm.repeated_spans import without_repeated_spans
+from circlestat.llm.source_audit import audit_sources
 from circlestat.llm.source_mixing import mix_sources
 from circlestat.llm.url_reputation import judge_urls
 from circlestat.llm.vector_groups import near_vector_groups
+from circlestat.llm.vector_search import index_vectors, search_vectors
 from circlestat.llm.warc_bundles import archive_round_trip
 from circlestat.llm.workspace import load
 
@@ -73,3 +75,14 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word shingles."""
     return near_copy_groups(load(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, found among all."""
+    vectors = load(spark, data_dir, "embeddings")
+    return search_vectors(index_vectors(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets the vocabulary of each source apart within its language."""
+    return audit_sources(load(spark, data_dir, "documents"))
