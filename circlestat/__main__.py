@@ -4,6 +4,7 @@
     python -m circlestat mutual-friends-of  FRIENDS OUT USER
     python -m circlestat mutual-friends-batch FRIENDS REQUESTS OUT
     python -m circlestat top-pairs         FRIENDS OUT [--k 10]
+    python -m circlestat recommend-friends FRIENDS OUT [--k 10]
     python -m circlestat top-rated         REVIEWS BUSINESSES STAGING OUT [--k 10]
     python -m circlestat locality-ratings  REVIEWS BUSINESSES OUT [--locality "palo alto"]
     python -m circlestat locality-top-rated REVIEWS BUSINESSES OUT [--locality ...] [--k 10]
@@ -55,10 +56,11 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("friends")
     s.add_argument("requests")
     s.add_argument("out")
-    s = sub.add_parser("top-pairs")
-    s.add_argument("friends")
-    s.add_argument("out")
-    s.add_argument("--k", type=int, default=10)
+    for job in ("top-pairs", "recommend-friends"):
+        s = sub.add_parser(job)
+        s.add_argument("friends")
+        s.add_argument("out")
+        s.add_argument("--k", type=int, default=10)
     s = sub.add_parser("top-rated")
     for name in ("reviews", "businesses", "staging", "out"):
         s.add_argument(name)
@@ -112,6 +114,8 @@ def main(argv: list[str] | None = None) -> None:
                                           args.out, fmt)
     elif args.job == "top-pairs":
         jobs.run_top_mutual_friend_pairs_job(spark, args.friends, args.out, args.k, fmt)
+    elif args.job == "recommend-friends":
+        jobs.run_friend_recommendations_job(spark, args.friends, args.out, args.k, fmt)
     elif args.job == "top-rated":
         jobs.run_top_rated_businesses_job(spark, args.reviews, args.businesses, args.staging,
                                           args.out, args.k, fmt)

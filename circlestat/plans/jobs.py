@@ -19,6 +19,7 @@ from circlestat.operators import friends as fr
 from circlestat.operators import mutual as mu
 from circlestat.operators import ratings as rt
 from circlestat.operators.joins import semi_join
+from circlestat.operators.recommendations import recommend_friends
 from circlestat.plans.ingest import typed_businesses, typed_reviews
 from circlestat.session import fresh_work_dir
 from circlestat.sources.lines import accepted, parse_friend_lines, read_lines
@@ -101,6 +102,15 @@ def run_top_mutual_friend_pairs_job(spark: SparkSession, source: str, output: st
     write_text(lines, output)
 
 
+def run_friend_recommendations_job(spark: SparkSession, source: str, output: str, k: int = 10,
+                                   fmt: str = "text") -> None:
+    """Write ``user<TAB>c1,c2,...``: up to ``k`` users to suggest to each user, best first."""
+    best = recommend_friends(fr.friend_edges(_friend_rows(spark, source, fmt)), k)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "candidate")))["candidate"]
+    write_text(best.groupBy("user_id").agg(F.array_join(ranked, ",").alias("candidates"))
+               .select(F.concat_ws("\t", "user_id", "candidates").alias("line")), output)
+
+
 def run_adjacency_export(friend_lists: DataFrame, output: str) -> None:
     """Write merged friend sets as friendship lines that read back to the same sets."""
     write_text(adjacency_lines(fr.friend_sets(friend_lists)), output)
@@ -221,6 +231,14 @@ def top_mutual_friend_pairs_job(spark: SparkSession, data_dir: str, k: int = 10)
     return lines.select(F.row_number().over(order).cast("int").alias("rank"), "line")
 
 
+def friend_recommendations_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Run the recommendation job on ``friend_lines``; return its lines."""
+    out = fresh_work_dir(spark, "friend_recommendations_job")
+    run_friend_recommendations_job(spark, table_path(data_dir, "friend_lines"), out, k,
+                                   fmt="parquet")
+    return read_text_lines(spark, out)
+
+
 def adjacency_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the merged sets of ``friend_lists`` as friendship lines; return them."""
     out = fresh_work_dir(spark, "adjacency_export")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from circlestat.functions.locality import DEFAULT_LOCALITY
 from circlestat.operators import ratings as rt
+from circlestat.operators.overlaps import similar_owners
+from circlestat.session import cut_lineage
 from circlestat.sources.tables import load_table
 
 
@@ -89,3 +92,12 @@ def unlisted_reviewed_businesses(spark: SparkSession, data_dir: str) -> DataFram
 def invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows whose rating cannot be used."""
     return rt.invalid_reviews(_reviews(spark, data_dir))
+
+
+def similar_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each business, the ``k`` others whose reviewers overlap most with its own."""
+    reviewers = (_reviews(spark, data_dir).where("user_id is not null")
+                 .select(F.col("business_id").alias("owner"), F.col("user_id").alias("member"))
+                 .distinct())
+    return similar_owners(cut_lineage(reviewers), k).toDF(
+        "business_id", "rank", "similar_id", "shared_reviewers", "similarity")
