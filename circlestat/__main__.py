@@ -9,6 +9,7 @@
     python -m circlestat locality-ratings  REVIEWS BUSINESSES OUT [--locality "palo alto"]
     python -m circlestat locality-top-rated REVIEWS BUSINESSES OUT [--locality ...] [--k 10]
     python -m circlestat stage-averages    REVIEWS OUT
+    python -m circlestat merge-reviews     REVIEWS TABLE
     python -m circlestat ingest-reviews    REVIEWS TABLE QUARANTINE
     python -m circlestat ingest-businesses BUSINESSES TABLE QUARANTINE
     python -m circlestat ingest-friends    FRIENDS TABLE QUARANTINE
@@ -22,7 +23,8 @@
     python -m circlestat stream-top-pairs FRIEND_LISTS OUT CHECKPOINT [--k 10] [--once]
 
 Inputs are text files or folders (``--format parquet`` reads ``(line_no, line)`` tables);
-REQUESTS is a parquet table with ``user_a`` and ``user_b``.  Output folders must not exist.
+REQUESTS is a parquet table with ``user_a`` and ``user_b``.  Output folders must not exist;
+``merge-reviews`` adds a ``business_reviews`` table to the one that earlier loads left.
 Streams read folders of parquet files (``review_lines``, ``business_reviews`` or
 ``friend_lists`` layout; LISTINGS is a ``business_listings`` table).  ``--once`` processes
 the files present and stops; otherwise the stream keeps running.
@@ -74,6 +76,9 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument(name)
     s.add_argument("--locality", default="palo alto")
     s.add_argument("--k", type=int, default=10)
+    s = sub.add_parser("merge-reviews")
+    s.add_argument("reviews")
+    s.add_argument("table")
     s = sub.add_parser("stage-averages")
     s.add_argument("reviews")
     s.add_argument("out")
@@ -127,6 +132,8 @@ def main(argv: list[str] | None = None) -> None:
                                            args.locality, args.k, fmt)
     elif args.job == "stage-averages":
         jobs.run_avg_ratings_staging(spark, args.reviews, args.out, fmt)
+    elif args.job == "merge-reviews":
+        jobs.run_review_merge_job(spark.read.parquet(args.reviews), args.table)
     elif args.job == "ingest-reviews":
         ingest.ingest_reviews(spark, args.source, args.table, args.quarantine, fmt)
     elif args.job == "ingest-businesses":

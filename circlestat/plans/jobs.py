@@ -23,6 +23,7 @@ from circlestat.operators.recommendations import recommend_friends
 from circlestat.plans.ingest import typed_businesses, typed_reviews
 from circlestat.session import fresh_work_dir
 from circlestat.sources.lines import accepted, parse_friend_lines, read_lines
+from circlestat.sources.merged import merge_load, read_merged
 from circlestat.sources.tables import load_table, table_path
 from circlestat.sources.text_io import (
     read_staged_averages, read_text_lines, staged_average_lines, tab_joined, write_text,
@@ -192,6 +193,24 @@ def run_ratings_in_locality_job(spark: SparkSession, reviews_source: str,
     write_text(lines, output)
 
 
+# The current row of a review is the last one posted; ties go to the greatest of these columns.
+REVIEW_ORDER = ["posted_at", "business_id", "user_id", "stars"]
+
+
+def run_review_merge_job(reviews: DataFrame, table: str) -> None:
+    """Merge arriving reviews into a table with one current row for each review.
+
+    Loading rows again, and loading them in another order, changes nothing.
+    """
+    merge_load(reviews.select("review_id", "user_id", "business_id", "stars", "posted_at"),
+               table, "review_id", REVIEW_ORDER)
+
+
+def read_merged_reviews(spark: SparkSession, table: str) -> DataFrame:
+    """The current row of every review in a table of :func:`run_review_merge_job`."""
+    return read_merged(spark, table, "review_id", REVIEW_ORDER)
+
+
 # ---------------------------------------------------------------- runs over a data folder
 
 def mutual_friends_job(spark: SparkSession, data_dir: str,
@@ -279,6 +298,16 @@ def top_rated_in_locality_job(spark: SparkSession, data_dir: str,
     return read_text_lines(spark, out)
 
 
+def review_merge_job(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """Merge all of ``business_reviews``, arriving in ``loads`` portions; return the table."""
+    table = fresh_work_dir(spark, "review_merge_job")
+    reviews = load_table(spark, data_dir, "business_reviews")
+    portion = F.pmod(F.xxhash64("review_id", "posted_at"), F.lit(loads))
+    for i in range(loads):
+        run_review_merge_job(reviews.where(portion == i), table)
+    return read_merged_reviews(spark, table)
+
+
 def ratings_in_locality_job(spark: SparkSession, data_dir: str,
                             locality: str = DEFAULT_LOCALITY) -> DataFrame:
     """Run the locality ratings job on ``review_lines`` and ``business_lines``."""

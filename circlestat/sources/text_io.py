@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from circlestat.functions.ratings import format_double
 from circlestat.functions.text import split_fields, strip_controls
-from circlestat.sources.outputs import write_mode
+from circlestat.sources.outputs import write_output
 
 
 def write_text(lines: DataFrame, path: str, mode: str | None = None) -> None:
@@ -23,7 +23,10 @@ def write_text(lines: DataFrame, path: str, mode: str | None = None) -> None:
     """
     if len(lines.columns) != 1:
         raise ValueError("write_text needs exactly one string column")
-    lines.write.mode(mode or write_mode(lines.sparkSession, path)).text(path)
+    if mode:
+        lines.write.mode(mode).text(path)
+    else:
+        write_output(lines.sparkSession, path, lines.write.text)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
