@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from circlestat.operators import communities as com
 from circlestat.operators import friends as fr
+from circlestat.operators import influence as inf
 from circlestat.operators import mutual as mu
 from circlestat.operators import separation as sep
+from circlestat.operators.clustering import clustering_coefficients
 from circlestat.sources.tables import load_table
 
 
@@ -125,3 +128,18 @@ def approx_top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int =
 def degrees_of_separation(spark: SparkSession, data_dir: str, user: str = "0") -> DataFrame:
     """How many reciprocal friendships separate one user from each user in reach."""
     return sep.degrees_of_separation(_lists(spark, data_dir), user)
+
+
+def clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, how many of its friends are friends of each other."""
+    return clustering_coefficients(_lists(spark, data_dir))
+
+
+def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's influence: users count for more when influential users list them."""
+    return inf.user_influence(_lists(spark, data_dir))
+
+
+def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of densely connected friends that each user belongs to."""
+    return com.friend_communities(_lists(spark, data_dir))

@@ -41,18 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and cut its lineage.
-
-    The context's checkpoint folder is taken from ``spark.checkpoint.dir`` when the
-    setting was given after the context started.
-    """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/circlestat-runs/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Later steps start from the files, so a lost executor costs no recomputation, and plans
+    of repeated rounds stay short.
+    """
+    path = fresh_work_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
