@@ -47,9 +47,10 @@ def unescape(text: str) -> str:
 class Layout:
     """Where the turns of one kind of record are.
 
-    Either ``turns`` names a list whose items hold ``role`` and ``text``, or ``fixed`` gives
-    a role for each of several text fields, in order. Fields of a role that are next to each
-    other become one turn; missing and empty ones are left out.
+    ``turns`` names a list whose items hold ``role`` and ``text``, and ``fixed`` gives a role
+    for each of several text fields, in order; with a list, assistant fields follow it and the
+    others go before. Fields of a role that are next to each other become one turn; missing
+    and empty ones are left out. With ``parts``, texts are lists of parts that hold text.
     """
 
     turns: str = ""
@@ -57,18 +58,29 @@ class Layout:
     text: str = ""
     fixed: tuple[tuple[str, str], ...] = ()
     roles: dict[str, str] = field(default_factory=dict, hash=False)
+    parts: bool = False
 
     def paths(self) -> set[str]:
-        if self.fixed:
-            return {name for name, _ in self.fixed}
-        return {f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"}
-
-    def read(self, record: dict) -> list[tuple[str, str]]:
-        if not self.fixed:
-            return [(self.roles.get(t.get(self.role), _text(t.get(self.role))),
-                     _text(t.get(self.text))) for t in record.get(self.turns) or []]
+        listed = {f"{self.turns}[].{self.role}",
+                  f"{self.turns}[].{self.text}{'[].text' if self.parts else ''}"}
+        return {name for name, _ in self.fixed} | (listed if self.turns else set())
+
+    def read(self, record: dict) -> list[tuple[str, str]] | None:
+        """The turns of a record, or None if its list holds something else."""
+        listed = (record.get(self.turns) or []) if self.turns else []
+        if not isinstance(listed, list) or not all(isinstance(t, dict) for t in listed):
+            return None
+        own = [(_text(t.get(self.role)), _text(t.get(self.text))) for t in listed]
+        own = [(self.roles.get(role, role), text) for role, text in own]
+        if not self.turns:
+            return self._fields(record, self.fixed)
+        return (self._fields(record, [f for f in self.fixed if f[1] != "assistant"]) + own
+                + self._fields(record, [f for f in self.fixed if f[1] == "assistant"]))
+
+    @staticmethod
+    def _fields(record: dict, fields: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
         turns: list[tuple[str, str]] = []
-        for name, role in self.fixed:
+        for name, role in fields:
             text = _text(record.get(name))
             if text and turns and turns[-1][0] == role:
                 turns[-1] = role, f"{turns[-1][1]}\n{text}"
@@ -77,23 +89,52 @@ class Layout:
         return turns
 
 
+_SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant"}
+_SYSTEM = (("system", "system"),)
 LAYOUTS = (
     Layout("messages", "role", "content"),
-    Layout("conversations", "from", "value",
-           roles={"human": "user", "gpt": "assistant", "bot": "assistant"}),
+    Layout("messages", "role", "content", _SYSTEM),
+    Layout("messages", "role", "content", parts=True),
+    Layout("messages", "role", "content", _SYSTEM, parts=True),
+    Layout("conversations", "from", "value", roles=_SPEAKERS),
+    Layout("conversations", "from", "value", _SYSTEM, roles=_SPEAKERS),
+    Layout("prompt", "role", "content", (("completion", "assistant"),)),
+    Layout("prompt", "role", "content", (("response", "assistant"),)),
     Layout(fixed=(("prompt", "user"), ("completion", "assistant"))),
     Layout(fixed=(("prompt", "user"), ("response", "assistant"))),
     Layout(fixed=(("question", "user"), ("answer", "assistant"))),
     Layout(fixed=(("instruction", "user"), ("output", "assistant"))),
     Layout(fixed=(("instruction", "user"), ("input", "user"), ("output", "assistant"))),
     Layout(fixed=(("system", "system"), ("instruction", "user"), ("output", "assistant"))),
+    Layout(fixed=(*_SYSTEM, ("instruction", "user"), ("input", "user"), ("output", "assistant"))),
+    Layout(fixed=(*_SYSTEM, ("question", "user"), ("answer", "assistant"))),
     Layout(fixed=(("system", "system"), ("prompt", "user"), ("response", "assistant"))),
 )
 _KNOWN_PATHS = frozenset().union(*(x.paths() for x in LAYOUTS))
 
 
 def _text(value) -> str:
-    return "" if value is None else value if isinstance(value, str) else json.dumps(value)
+    """A field as text: parts are joined, other values stay JSON, half characters become U+FFFD."""
+    if isinstance(value, list) and value and all(
+            isinstance(p, dict) and isinstance(p.get("text"), str) for p in value):
+        value = "".join(p["text"] for p in value)
+    text = "" if value is None else value if isinstance(value, str) else json.dumps(value)
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def format_record(raw: str | None) -> tuple[str | None, str | None, list[dict]]:
+    """Fingerprint, training text and loss ranges of one record; None where there is none."""
+    try:
+        record = json.loads(raw or "null")
+        if not isinstance(record, dict):
+            return None, None, []
+        if record.get("messages") == []:
+            return fingerprint(LAYOUTS[0].paths()), "", []
+        mark = fingerprint(field_paths(record))
+        turns = _BY_FINGERPRINT[mark].read(record) if mark in _BY_FINGERPRINT else None
+        return (mark, None, []) if turns is None else (mark, *format_turns(turns))
+    except (ValueError, RecursionError):  # no JSON, or nested too deeply to read
+        return None, None, []
 
 
 def field_paths(value, at: str = "") -> Iterator[str]:
@@ -155,31 +196,16 @@ def format_chats(records: DataFrame, id_col: str = "conv_id",
     """``(id_col, layout, formatted, loss)`` for JSON chat records.
 
     ``loss`` lists the character ranges of ``formatted`` that are trained on. ``layout`` is
-    the fingerprint of the record's fields. A null record, one that is no JSON object or
-    one of an unknown layout gives a null ``formatted``; a list without turns an empty one.
+    the fingerprint of the record's fields. A null record, one that is no JSON object, is
+    nested too deeply or has an unknown layout, and a list with items that are no turns give
+    a null ``formatted``; a list without turns gives an empty one.
     """
     id_type = records.schema[id_col].dataType.simpleString()
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts, texts, losses = [], [], []
-            for raw in batch.column(1).to_pylist():
-                try:
-                    record = json.loads(raw or "null")
-                except ValueError:
-                    record = None
-                mark = text = None
-                loss: list[dict] = []
-                if isinstance(record, dict):
-                    if record.get("messages") == []:
-                        mark, text = fingerprint(LAYOUTS[0].paths()), ""
-                    else:
-                        mark = fingerprint(field_paths(record))
-                    if text is None and mark in _BY_FINGERPRINT:
-                        text, loss = format_turns(_BY_FINGERPRINT[mark].read(record))
-                layouts.append(mark)
-                texts.append(text)
-                losses.append(loss)
+            made = [format_record(raw) for raw in batch.column(1).to_pylist()]
+            layouts, texts, losses = zip(*made) if made else ((), (), ())
             span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
             yield pa.record_batch(
                 [batch.column(0), pa.array(layouts, pa.string()), pa.array(texts, pa.string()),

@@ -7,13 +7,13 @@ characters, else of four, and so on down to single characters.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,8 @@ MIN_COUNT = 3
 LONGEST_NGRAM = 5
 UNKNOWN = "und"
 _CACHED_WORDS = 500_000
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters with the marks that follow them; number signs such as fractions are no letters.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def _ngrams(word: str, n: int) -> list[str]:

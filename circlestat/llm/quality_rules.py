@@ -6,7 +6,8 @@ good documents, so few lie above it that a true false-rejection rate above the l
 an exact binomial probability under the error level. The level is divided by the number of
 all cutoffs tested (Bonferroni), so all certificates hold at once and the one that rejects
 the most bad documents may be picked. It must also reject many bad documents for each good
-one. A stratum with too few labels rejects nothing.
+one. A stratum with too few labels rejects nothing. Each rule keeps to the limit by itself; a
+document goes if any rule rejects it, so all three together may reject three times as many.
 """
 
 from __future__ import annotations

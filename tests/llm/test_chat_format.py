@@ -45,6 +45,29 @@ def test_layouts_give_the_same_turns(spark):
     assert format_chats(df.limit(0)).collect() == []
 
 
+def test_more_layouts_and_odd_records(spark):
+    said = [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]
+    parts = [{"role": t["role"], "content": [{"type": "text", "text": t["content"]}]} for t in said]
+    old = [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]
+    full = [{"system": "s", "messages": said}, {"system": "s", "messages": parts},
+            {"system": "s", "conversations": old}, {"system": "s", "question": "q", "answer": "a"},
+            {"prompt": [{"role": "system", "content": "s"}, said[0]], "completion": "a"},
+            {"system": "s", "instruction": "q", "input": "", "output": "a"}]
+    odd = [{"messages": [*said, None]}, {"messages": [*said, "text"]}, {"messages": "text"},
+           {"messages": [{"role": ["user"], "content": "q"}, said[1]]}]
+    rows = [(i, json.dumps(r)) for i, r in enumerate(full + odd)]
+    rows += [(20, '{"prompt": "cut \\ud83d", "response": "\\ud83d\\ude00"}'),
+             (21, '{"messages": ' + "[" * 100_000 + "]" * 100_000 + "}"),
+             (22, '{"other": ' + '{"a": ' * 900 + "1" + "}" * 901)]
+    df = spark.createDataFrame(rows, "conv_id long, record string")
+    got = {r.conv_id: r.formatted for r in format_chats(df).collect()}
+    assert {tuple(read_turns(got[i])) for i in range(len(full))} == {
+        (("system", "s"), ("user", "q"), ("assistant", "a"))}
+    assert [got[len(full) + i] for i in range(3)] == [None] * 3 == [got[i] for i in (21, 22, 21)]
+    assert read_turns(got[len(full) + 3]) == [('["user"]', "q"), ("assistant", "a")]
+    assert read_turns(got[20]) == [("user", "cut \ufffd"), ("assistant", "\U0001f600")]
+
+
 def test_records_from_turn_rows(spark):
     rows = [(1, 1, "assistant", None), (1, 0, "user", "hi"), (None, 5, None, "x" * 300_000),
             (1, 1, "assistant", None)]

@@ -32,6 +32,14 @@ def test_unseen_words_fall_back_to_their_longest_known_ngrams(spark):
     assert model.predict(["Kalimba"])[0] == ["aa"] and model.predict(["turz"])[0] == ["bb"]
 
 
+def test_marks_belong_to_words_and_number_signs_are_no_letters(spark):
+    df = spark.createDataFrame([("हिन्दी हिन्दी हिन्दी", "hi"), ("ab ab ab", "en")],
+                               "text string, lang string")
+    model = train_language_model(df)
+    assert "\tहिन्दी" in model.features
+    assert model.predict(["हिन्दी", "½ ² Ⅷ ٣", "ab ½"])[0] == ["hi", "und", "en"]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "aa"), (2, "", "aa"), (3, "12 _ !", None), (None, "ba lo", None),
             (5, "ba lo ba lo ba lo", "aa"), (5, "ba lo ba lo ba lo", "aa"), (6, "ba " * 300_000, "aa")]
