@@ -17,17 +17,20 @@ from circlestat.llm.source_mixing import mix_sources
 from circlestat.llm.workspace import load, stored
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with the hash of id and text that the operators' verdicts carry."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``row``, so that helper columns cannot clash with its own.
+
+    ``row_key`` is the hash of id and text that the operators' verdicts carry.
+    """
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.xxhash64("doc_id", "text").alias("row_key"))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     verdicts = judge_quality(docs, load(spark, sf_dir, "labels"))
     rejected = verdicts.where("not kept").select("row_key").distinct()
-    return (_with_key(docs).join(rejected, "row_key", "left_anti")
-            .select(docs.columns))
+    return _packed(docs).join(rejected, "row_key", "left_anti").select("row.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,27 +39,31 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows that share that id, and null ids, are told apart by their text, then by a row number.
     Rows without words are nobody's copies and stay.
     """
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
-    groups = near_copy_groups(rows, "row_number").select("row_number", "component_id")
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("doc_id", "text"), "row_number")
+    rows = stored(_packed(docs).withColumn("row_number", F.monotonically_increasing_id()),
+                  "numbered-rows")
+    texts = rows.select("row_number", F.col("row.text").alias("text"))
+    groups = near_copy_groups(texts, "row_number").select("row_number", "component_id")
+    rank = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), "row_key", "row_number")
     best = (groups.join(rows.select("row_number", rank.alias("rank")), "row_number")
             .groupBy("component_id").agg(F.min("rank")["row_number"].alias("row_number")))
-    return rows.join(best, "row_number", "left_semi").select(docs.columns)
+    return rows.join(best, "row_number", "left_semi").select("row.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document holds already."""
-    return (without_repeated_spans(docs).withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    cut = without_repeated_spans(docs.select("doc_id", "text", others))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each source has its share of the words."""
     copies = mix_sources(docs).where("copies > 0").groupBy("row_key").agg(
         F.max("copies").alias("copies"))
-    return (_with_key(docs).join(copies, "row_key")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    return (_packed(docs).join(copies, "row_key")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("row.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
