@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circlestat.functions.locality import DEFAULT_LOCALITY
+from circlestat.operators import quantiles
 from circlestat.operators import ratings as rt
 from circlestat.operators.overlaps import similar_owners
 from circlestat.session import cut_lineage
 from circlestat.sources.tables import load_table
+from circlestat.streaming.reviews import utc_month_start
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +103,10 @@ def similar_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
                  .distinct())
     return similar_owners(cut_lineage(reviewers), k).toDF(
         "business_id", "rank", "similar_id", "shared_reviewers", "similarity")
+
+
+def rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of ratings by region and UTC month, by whole region, and over everything."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return quantiles.rating_quantiles(_reviews(spark, data_dir), _listings(spark, data_dir),
+                                      utc_month_start(F.col("posted_at"), zone))
