@@ -19,11 +19,14 @@ from circlestat.operators import friends as fr
 from circlestat.operators import mutual as mu
 from circlestat.operators import ratings as rt
 from circlestat.operators.joins import semi_join
+from circlestat.operators.offsets import PENALTY, fit_offsets
 from circlestat.operators.recommendations import recommend_friends
+from circlestat.operators.tastes import held_out_error, learn_tastes, recommend_businesses
 from circlestat.plans.ingest import typed_businesses, typed_reviews
 from circlestat.session import fresh_work_dir
 from circlestat.sources.lines import accepted, parse_friend_lines, read_lines
 from circlestat.sources.merged import merge_load, read_merged
+from circlestat.sources.outputs import write_outputs
 from circlestat.sources.tables import load_table, table_path
 from circlestat.sources.text_io import (
     read_staged_averages, read_text_lines, staged_average_lines, tab_joined, write_text,
@@ -211,6 +214,36 @@ def read_merged_reviews(spark: SparkSession, table: str) -> DataFrame:
     return read_merged(spark, table, "review_id", REVIEW_ORDER)
 
 
+def run_business_recommendations_job(reviews: DataFrame, output: str, k: int = 10) -> None:
+    """Write the ``k`` businesses that each reviewer should rate highest, of those not reviewed.
+
+    ``<output>/recommendations`` is the table. ``<output>/error`` has one row that tells how far
+    predictions of the latest tenth of ratings are off, beside always predicting the mean.
+    """
+    by_user = reviews.where("user_id is not null")
+    rated = rt.valid_reviews(by_user).select("user_id", "business_id", "rating", "posted_at")
+    write_outputs(reviews.sparkSession, [
+        (f"{output}/error", lambda: held_out_error(rated)),
+        (f"{output}/recommendations",
+         lambda: recommend_businesses(learn_tastes(rated), by_user, k))])
+
+
+def run_fair_ranking_job(reviews: DataFrame, listings: DataFrame, output: str,
+                         penalty: float = PENALTY) -> None:
+    """Rank businesses by a rating that few ratings and harsh or generous reviewers don't distort.
+
+    ``<output>/ranking`` holds every rated business, best first, with its details where it has a
+    listing, and ``<output>/reviewers`` how far each reviewer departs from others.
+    """
+    fitted = fit_offsets(rt.valid_reviews(reviews), penalty)
+    ranking = (fitted.businesses.join(rt.first_details(listings), "business_id", "left")
+               .select("business_id", "full_address", "categories", "review_count",
+                       (F.col("offset") + fitted.mean).alias("adjusted_rating")))
+    write_outputs(reviews.sparkSession, [
+        (f"{output}/reviewers", lambda: fitted.users),
+        (f"{output}/ranking", lambda: ranking.orderBy(F.desc("adjusted_rating"), "business_id"))])
+
+
 # ---------------------------------------------------------------- runs over a data folder
 
 def mutual_friends_job(spark: SparkSession, data_dir: str,
@@ -308,6 +341,21 @@ def review_merge_job(spark: SparkSession, data_dir: str, loads: int = 2) -> Data
     return read_merged_reviews(spark, table)
 
 
+def business_recommendations_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Run the recommendation job on ``business_reviews``; return the recommendations."""
+    out = fresh_work_dir(spark, "business_recommendations_job")
+    run_business_recommendations_job(load_table(spark, data_dir, "business_reviews"), out, k)
+    return spark.read.parquet(f"{out}/recommendations")
+
+
+def fair_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ranking job on ``business_reviews`` and ``business_listings``; return the ranking."""
+    out = fresh_work_dir(spark, "fair_ranking_job")
+    run_fair_ranking_job(load_table(spark, data_dir, "business_reviews"),
+                         load_table(spark, data_dir, "business_listings"), out)
+    return spark.read.parquet(f"{out}/ranking")
+
+
 def ratings_in_locality_job(spark: SparkSession, data_dir: str,
                             locality: str = DEFAULT_LOCALITY) -> DataFrame:
     """Run the locality ratings job on ``review_lines`` and ``business_lines``."""
