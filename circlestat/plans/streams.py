@@ -49,6 +49,14 @@ def streaming_monthly_avg_rating(spark: SparkSession, data_dir: str) -> DataFram
                         ["review_count", "avg_rating"])
 
 
+def rating_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``business_reviews``; return since when each business has been rated as it is."""
+    work = fresh_work_dir(spark, "rating_change_points")
+    reviews = sr.review_stream(spark, *stream_location(spark, data_dir, "business_reviews"))
+    _await(sr.start_rating_periods(reviews, f"{work}/out", f"{work}/checkpoint"))
+    return sr.read_rating_periods(spark, f"{work}/out")
+
+
 def streaming_top_rated_businesses(spark: SparkSession, data_dir: str,
                                    k: int = 10) -> DataFrame:
     """Stream ``business_reviews`` and return the last published top ``k``."""

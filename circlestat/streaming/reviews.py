@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from circlestat.functions.locality import DEFAULT_LOCALITY
 from circlestat.functions.ratings import exact_sum, mean_rating
 from circlestat.operators import ratings as rt
-from circlestat.operators.joins import bounded_broadcast
+from circlestat.operators.joins import bounded_broadcast, semi_join
+from circlestat.operators.periods import PERIOD_COST, rating_periods
 from circlestat.plans.ingest import review_rejects, typed_reviews
 from circlestat.sources.tables import BUSINESS_REVIEWS, REVIEW_LINES
-from circlestat.streaming.tables import append_batch, keyed_sink, mark_batch
+from circlestat.streaming.tables import append_batch, keyed_sink, mark_batch, read_current
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, file_glob: str = "*.parquet",
@@ -104,6 +105,44 @@ def start_monthly_avg_rating(reviews: DataFrame, output: str, checkpoint: str,
     return _start(writer, available_now)
 
 
+def start_rating_periods(reviews: DataFrame, output: str, checkpoint: str,
+                         cost: float = PERIOD_COST, available_now: bool = True,
+                         compact_every: int = 100) -> StreamingQuery:
+    """Keep the periods in which each business was rated alike current.
+
+    The state store holds a count and a sum for each business and UTC month. Each batch adds the
+    months it changed to one keyed table and divides all months of their businesses anew, so late
+    rows also correct earlier periods. A batch repeated after a stop writes the same rows again.
+    """
+    tz = reviews.sparkSession.conf.get("spark.sql.session.timeZone")
+    rated = (rt.valid_reviews(reviews).filter(F.col("posted_at").isNotNull())
+             .withColumn("month", utc_month_start(F.col("posted_at"), tz)))
+    sums = rated.groupBy("business_id", "month").agg(
+        F.count(F.lit(1)).alias("review_count"), exact_sum(F.col("rating")).alias("rating_sum"))
+    keys, values = ["business_id", "month"], ["review_count", "rating_sum"]
+    add_months = keyed_sink(f"{output}/months", keys, values, compact_every)
+    add_periods = keyed_sink(f"{output}/periods", ["business_id"], ["periods"], compact_every)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        add_months(batch, batch_id)
+        spark = batch.sparkSession
+        changed = spark.read.parquet(f"{output}/months").where(F.col("batch_id") == batch_id)
+        months = read_current(spark, f"{output}/months", keys, values, upto=batch_id)
+        periods = rating_periods(semi_join(months, changed, "business_id"), cost)
+        add_periods(periods.groupBy("business_id").agg(F.array_sort(F.collect_list(F.struct(
+            "period_start", "review_count", "avg_rating"))).alias("periods")), batch_id)
+
+    writer = (sums.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(publish))
+    return _start(writer, available_now)
+
+
+def read_rating_periods(spark: SparkSession, output: str) -> DataFrame:
+    """``(business_id, period_start, review_count, avg_rating)`` as last published."""
+    current = read_current(spark, f"{output}/periods", ["business_id"], ["periods"])
+    return current.select("business_id", F.inline("periods"))
+
+
 def start_top_rated(reviews: DataFrame, listings: DataFrame, output: str, checkpoint: str,
                     k: int = 10, available_now: bool = True) -> StreamingQuery:
     """Republish the ``k`` best-rated businesses with details after every batch.
