@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circlestat.functions.locality import DEFAULT_LOCALITY
-from circlestat.operators import quantiles
+from circlestat.operators import coordination, quantiles
 from circlestat.operators import ratings as rt
 from circlestat.operators.overlaps import similar_owners
 from circlestat.session import cut_lineage
@@ -105,6 +105,11 @@ def similar_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         "business_id", "rank", "similar_id", "shared_reviewers", "similarity")
 
 
+def coordinated_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of reviewers who keep reviewing the same businesses within a week of each other."""
+    return coordination.coordinated_reviewers(_reviews(spark, data_dir))
+
+
 def rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of ratings by region and UTC month, by whole region, and over everything."""
     zone = spark.conf.get("spark.sql.session.timeZone")
