@@ -18,13 +18,14 @@ from circlestat.functions.ratings import format_double
 from circlestat.operators import friends as fr
 from circlestat.operators import mutual as mu
 from circlestat.operators import ratings as rt
+from circlestat.operators.changes import friendship_changes
 from circlestat.operators.joins import semi_join
 from circlestat.operators.offsets import PENALTY, fit_offsets
 from circlestat.operators.recommendations import recommend_friends
 from circlestat.operators.tastes import held_out_error, learn_tastes, recommend_businesses
 from circlestat.plans.ingest import typed_businesses, typed_reviews
 from circlestat.session import fresh_work_dir
-from circlestat.sources.lines import accepted, parse_friend_lines, read_lines
+from circlestat.sources.lines import accepted, parse_friend_lines, read_lines, rejected
 from circlestat.sources.merged import merge_load, read_merged
 from circlestat.sources.outputs import write_outputs
 from circlestat.sources.tables import load_table, table_path
@@ -214,6 +215,20 @@ def read_merged_reviews(spark: SparkSession, table: str) -> DataFrame:
     return read_merged(spark, table, "review_id", REVIEW_ORDER)
 
 
+def run_friendship_changes_job(spark: SparkSession, loaded: DataFrame, source: str, output: str,
+                               fmt: str = "text") -> None:
+    """Compare the friendship file ``source`` with the friend lists loaded before.
+
+    ``<output>/changes`` holds each friend pair that appeared, ended or changed its number of
+    mutual friends, and ``<output>/quarantine`` the lines of the file that can't be read.
+    """
+    parsed = parse_friend_lines(read_lines(spark, source, fmt))
+    write_outputs(spark, [
+        (f"{output}/quarantine", lambda: rejected(parsed)),
+        (f"{output}/changes",
+         lambda: friendship_changes(loaded, accepted(parsed, "user_id", "friends")))])
+
+
 def run_business_recommendations_job(reviews: DataFrame, output: str, k: int = 10) -> None:
     """Write the ``k`` businesses that each reviewer should rate highest, of those not reviewed.
 
@@ -291,6 +306,14 @@ def friend_recommendations_job(spark: SparkSession, data_dir: str, k: int = 10)
     return read_text_lines(spark, out)
 
 
+def friendship_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare ``friend_lines`` with ``friend_lists``; return the changed pairs."""
+    out = fresh_work_dir(spark, "friendship_changes_job")
+    run_friendship_changes_job(spark, load_table(spark, data_dir, "friend_lists"),
+                               table_path(data_dir, "friend_lines"), out, fmt="parquet")
+    return spark.read.parquet(f"{out}/changes")
+
+
 def adjacency_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the merged sets of ``friend_lists`` as friendship lines; return them."""
     out = fresh_work_dir(spark, "adjacency_export")
