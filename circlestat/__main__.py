@@ -10,6 +10,9 @@
     python -m circlestat locality-top-rated REVIEWS BUSINESSES OUT [--locality ...] [--k 10]
     python -m circlestat stage-averages    REVIEWS OUT
     python -m circlestat merge-reviews     REVIEWS TABLE
+    python -m circlestat recommend-businesses REVIEWS OUT [--k 10]
+    python -m circlestat fair-ranking      REVIEWS LISTINGS OUT
+    python -m circlestat friendship-changes FRIEND_LISTS FRIENDS OUT
     python -m circlestat ingest-reviews    REVIEWS TABLE QUARANTINE
     python -m circlestat ingest-businesses BUSINESSES TABLE QUARANTINE
     python -m circlestat ingest-friends    FRIENDS TABLE QUARANTINE
@@ -17,6 +20,7 @@
     python -m circlestat stream-review-ingest LINES TABLE QUARANTINE CHECKPOINT [--once]
     python -m circlestat stream-avg-rating REVIEWS OUT CHECKPOINT [--once]
     python -m circlestat stream-monthly-avg-rating REVIEWS OUT CHECKPOINT [--once]
+    python -m circlestat stream-rating-periods REVIEWS OUT CHECKPOINT [--once]
     python -m circlestat stream-top-rated REVIEWS LISTINGS OUT CHECKPOINT [--k 10] [--once]
     python -m circlestat stream-locality-ratings REVIEWS LISTINGS OUT CHECKPOINT [--once]
     python -m circlestat stream-mutual-friend-counts FRIEND_LISTS OUT CHECKPOINT [--once]
@@ -24,7 +28,8 @@
 
 Inputs are text files or folders (``--format parquet`` reads ``(line_no, line)`` tables);
 REQUESTS is a parquet table with ``user_a`` and ``user_b``.  Output folders must not exist;
-``merge-reviews`` adds a ``business_reviews`` table to the one that earlier loads left.
+``merge-reviews`` adds a ``business_reviews`` table to the one that earlier loads left.  It and
+the three jobs after it read REVIEWS, LISTINGS and FRIEND_LISTS as parquet tables.
 Streams read folders of parquet files (``review_lines``, ``business_reviews`` or
 ``friend_lists`` layout; LISTINGS is a ``business_listings`` table).  ``--once`` processes
 the files present and stops; otherwise the stream keeps running.
@@ -79,6 +84,16 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("merge-reviews")
     s.add_argument("reviews")
     s.add_argument("table")
+    s = sub.add_parser("recommend-businesses")
+    s.add_argument("reviews")
+    s.add_argument("out")
+    s.add_argument("--k", type=int, default=10)
+    s = sub.add_parser("fair-ranking")
+    for name in ("reviews", "listings", "out"):
+        s.add_argument(name)
+    s = sub.add_parser("friendship-changes")
+    for name in ("loaded", "friends", "out"):
+        s.add_argument(name)
     s = sub.add_parser("stage-averages")
     s.add_argument("reviews")
     s.add_argument("out")
@@ -86,6 +101,7 @@ def parser() -> argparse.ArgumentParser:
         "stream-review-ingest": ("source", "table", "quarantine", "checkpoint"),
         "stream-avg-rating": ("source", "out", "checkpoint"),
         "stream-monthly-avg-rating": ("source", "out", "checkpoint"),
+        "stream-rating-periods": ("source", "out", "checkpoint"),
         "stream-top-rated": ("source", "listings", "out", "checkpoint"),
         "stream-locality-ratings": ("source", "listings", "out", "checkpoint"),
         "stream-mutual-friend-counts": ("source", "out", "checkpoint"),
@@ -134,6 +150,14 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_avg_ratings_staging(spark, args.reviews, args.out, fmt)
     elif args.job == "merge-reviews":
         jobs.run_review_merge_job(spark.read.parquet(args.reviews), args.table)
+    elif args.job == "recommend-businesses":
+        jobs.run_business_recommendations_job(spark.read.parquet(args.reviews), args.out, args.k)
+    elif args.job == "fair-ranking":
+        jobs.run_fair_ranking_job(spark.read.parquet(args.reviews), spark.read.parquet(args.listings),
+                                  args.out)
+    elif args.job == "friendship-changes":
+        jobs.run_friendship_changes_job(spark, spark.read.parquet(args.loaded), args.friends,
+                                        args.out, fmt)
     elif args.job == "ingest-reviews":
         ingest.ingest_reviews(spark, args.source, args.table, args.quarantine, fmt)
     elif args.job == "ingest-businesses":
@@ -162,6 +186,8 @@ def start_stream(spark, args) -> list:
         return [sr.start_avg_rating(reviews, args.out, args.checkpoint, once)]
     if args.job == "stream-monthly-avg-rating":
         return [sr.start_monthly_avg_rating(reviews, args.out, args.checkpoint, once)]
+    if args.job == "stream-rating-periods":
+        return [sr.start_rating_periods(reviews, args.out, args.checkpoint, available_now=once)]
     listings = spark.read.parquet(args.listings)
     if args.job == "stream-top-rated":
         return [sr.start_top_rated(reviews, listings, args.out, args.checkpoint, args.k, once)]

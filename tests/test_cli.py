@@ -28,6 +28,19 @@ def test_mutual_friends_and_top_pairs_jobs(spark, tmp_path):
         main(["mutual-friends", str(friends), str(tmp_path / "mf"), "1", "2"])
 
 
+def test_friendship_changes_job(spark, tmp_path):
+    friends, loaded = tmp_path / "friends.txt", str(tmp_path / "loaded")
+    friends.write_text(FRIENDS + "x\t1\n")
+    spark.createDataFrame([("8", ["9"]), ("9", ["8"]), ("1", ["2", "3"]), ("2", ["1"])],
+                          "user_id string, friends array<string>").write.parquet(loaded)
+    main(["friendship-changes", loaded, str(friends), str(tmp_path / "out")])
+    changes = spark.read.parquet(str(tmp_path / "out/changes")).collect()
+    assert sorted(tuple(c) for c in changes) == [
+        ("1", "10", None, 1), ("1", "2", 0, 3), ("1", "3", None, 1), ("10", "2", None, 1),
+        ("2", "3", None, 1), ("3", "4", None, 1)]
+    assert [r.line for r in spark.read.parquet(str(tmp_path / "out/quarantine")).collect()] == ["x\t1"]
+
+
 def test_review_jobs(spark, tmp_path):
     reviews, businesses = tmp_path / "review.csv", tmp_path / "business.csv"
     reviews.write_text(REVIEWS)
