@@ -10,6 +10,7 @@ from circlestat.operators import friends as fr
 from circlestat.operators import influence as inf
 from circlestat.operators import mutual as mu
 from circlestat.operators import separation as sep
+from circlestat.operators import strength
 from circlestat.operators.clustering import clustering_coefficients
 from circlestat.sources.tables import load_table
 
@@ -99,6 +100,11 @@ def top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int = 10) ->
     return mu.top_pairs(mutual_friend_counts(spark, data_dir), k)
 
 
+def friendship_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every friend pair, how tightly knit the closest circle is that holds it."""
+    return strength.friendship_strength(_lists(spark, data_dir))
+
+
 def closest_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user with a reciprocal friend, the friend sharing the most mutual friends."""
     return mu.closest_friends(mutual_friend_counts(spark, data_dir))
