@@ -59,6 +59,11 @@ def test_matches_plain_counting(spark, monkeypatch, sources, terms):
     assert result(spark, rows, 6) == brute(rows, 6)
 
 
+def test_spellings_of_a_term_in_one_document_count_once(spark):
+    rows = [("House house, house. other", "en", s) for s in "ab"] + [("other", "en", "c")]
+    assert result(spark, rows, 3) == brute(rows, 3)
+
+
 def test_odd_rows(spark):
     long_chunk = "ab-" * 50_000
     rows = [(None, None, None), ("", "en", "web"), ("12 !?", "en", "book"), ("word", "en", "a"),
