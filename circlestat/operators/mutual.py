@@ -10,6 +10,10 @@ at least one expanded row (its other member), so a left join yields zero counts
 a second pass; for lists, only the mutual friends are collected and pairs without any
 get an empty list from a left join with the pair table.
 
+Most pairs join two users with sets of ordinary size.  There the smaller set travels to the
+larger one as a single row, which moves far fewer bytes than a row for each member; only
+pairs with a larger set are expanded.
+
 Hot users are handled by the shape of the plan: the lookup key is unique, a user is
 the expanded side only for pairs where its set is the smaller one, and the joins keyed
 by user are shuffled joins whose oversized partitions adaptive execution splits.
@@ -29,6 +33,8 @@ from circlestat.session import cut_lineage
 
 # A join key meets at most about this many pairs and this many members of a friend set.
 BLOCK_ROWS = 1000
+# Sets of at most so many members are compared whole, one row for each pair.
+WHOLE_SET = 2000
 # A scaled-up count is used only with so many sampled hits: three standard errors are then
 # under 10%. Other pairs are counted exactly.
 ENOUGH_HITS = 1000
@@ -158,12 +164,37 @@ def candidate_matches(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None
     return expanded.join(lookup, ["other", "candidate"], "left")
 
 
+def _travels_whole(hot_degree: int) -> Column:
+    return F.greatest("degree_a", "degree_b") <= min(WHOLE_SET, hot_degree)
+
+
+def common_members(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``(user_a, user_b, common)`` of pairs whose sets have at most :data:`WHOLE_SET` members.
+
+    Each smaller set is sent to its pairs' other users; ``common`` is in no order. The sets of
+    ``hot`` users are never gathered.
+    """
+    if hot is not None:
+        edges = edges.join(hot.select("user_id"), "user_id", "left_anti")
+    sets = (edges.groupBy("user_id").agg(F.collect_list("friend_id").alias("friends"))
+            .filter(F.size("friends") <= WHOLE_SET))
+    sent = _probe_side(pairs).join(
+        sets.select(F.col("user_id").alias("probe"), F.col("friends").alias("sent")), "probe")
+    return (sent.select("user_a", "user_b", "other", "sent")
+            .join(sets.select(F.col("user_id").alias("other"), "friends"), "other")
+            .select("user_a", "user_b", F.array_intersect("sent", "friends").alias("common")))
+
+
 def mutual_friend_counts_of(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,
                             n_hot: int = 0, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_a, user_b, mutual_count)`` for reciprocal pairs with degrees."""
-    return (candidate_matches(pairs, edges, hot, n_hot, hot_degree)
-            .groupBy("user_a", "user_b")
-            .agg(F.count("hit").alias("mutual_count")))
+    whole = _travels_whole(hot_degree)
+    expanded = (candidate_matches(pairs.filter(~whole), edges, hot, n_hot, hot_degree)
+                .groupBy("user_a", "user_b")
+                .agg(F.count("hit").alias("mutual_count")))
+    return common_members(pairs.filter(whole), edges, hot).select(
+        "user_a", "user_b", F.size("common").cast("bigint").alias("mutual_count")
+    ).unionByName(expanded)
 
 
 def mutual_hits(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,
