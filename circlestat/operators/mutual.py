@@ -214,18 +214,23 @@ def mutual_friend_lists_of(pairs: DataFrame, edges: DataFrame, hot: DataFrame |
                            n_hot: int = 0, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(user_a, user_b, mutual_friends, mutual_count)`` for reciprocal pairs with degrees.
 
-    Only mutual friends reach the aggregation; pairs without any get an empty list from
-    a left join with the pair table.  A pair's list holds at most its smaller degree, so
+    Of expanded pairs only mutual friends reach the aggregation; those without any get an
+    empty list from a left join with the pair table.  A pair's list holds at most its smaller degree, so
     no group is larger than the smaller of the two friend sets.
     """
-    listed = (mutual_hits(pairs, edges, hot, n_hot, hot_degree)
+    whole = _travels_whole(hot_degree)
+    large = pairs.filter(~whole)
+    listed = (mutual_hits(large, edges, hot, n_hot, hot_degree)
               .groupBy("user_a", "user_b")
               .agg(F.array_sort(F.collect_list("candidate")).alias("mutual_friends")))
     empty = F.array().cast("array<string>")
-    return (pairs.select("user_a", "user_b")
-            .join(listed, ["user_a", "user_b"], "left")
-            .select("user_a", "user_b",
-                    F.coalesce("mutual_friends", empty).alias("mutual_friends"))
+    expanded = (large.select("user_a", "user_b")
+                .join(listed, ["user_a", "user_b"], "left")
+                .select("user_a", "user_b",
+                        F.coalesce("mutual_friends", empty).alias("mutual_friends")))
+    return (common_members(pairs.filter(whole), edges, hot)
+            .select("user_a", "user_b", F.array_sort("common").alias("mutual_friends"))
+            .unionByName(expanded)
             .withColumn("mutual_count", F.size("mutual_friends").cast("bigint")))
 
 
