@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from circlestat.operators import tastes
 from circlestat.operators.offsets import PENALTY, fit_offsets
+from circlestat.operators.overlaps import best_of_each
 from circlestat.operators.tastes import held_out_error, learn_tastes, recommend_businesses
 from circlestat.plans.jobs import run_business_recommendations_job, run_fair_ranking_job
 from circlestat.session import fresh_work_dir
@@ -76,6 +78,26 @@ def test_recommendations_equal_all_scores_sorted(spark):
         assert not {(r.user_id, r.business_id) for r in got} & seen
 
 
+def test_only_blocks_that_can_hold_a_best_business_are_scored(spark, monkeypatch):
+    ranked = []
+
+    def counted(rows, *args):
+        ranked.append(rows.count())
+        return best_of_each(rows, *args)
+
+    monkeypatch.setattr(tastes, "best_of_each", counted)
+    none = F.array(*[F.lit(0.0)] * tastes.FACTORS).alias("factors")
+    users = spark.range(50).select(F.format_string("u%d", "id").alias("user_id"),
+                                   F.lit(0.0).alias("offset"), none)
+    businesses = spark.range(200).select(F.format_string("b%d", "id").alias("business_id"),
+                                         (F.col("id") / 100).alias("offset"), none)
+    reviewed = spark.createDataFrame([("u1", "b199")], "user_id string, business_id string")
+    got = recommend_businesses(tastes.Tastes(3.0, users, businesses), reviewed, 2, 10).collect()
+    best = {(r.user_id, r["rank"]): r.business_id for r in got}
+    assert len(best) == 100 and (best["u0", 1], best["u1", 1], best["u1", 2]) == ("b199", "b198", "b197")
+    assert ranked[-1] < 300
+
+
 def test_recommendation_job_beats_the_mean(spark, root):
     out = fresh_work_dir(spark, "test")
     run_business_recommendations_job(spark.read.parquet(f"{root}/sf0.001/business_reviews.parquet"), out)
