@@ -1,9 +1,9 @@
 """Friends to suggest: users that share many friends with a user who does not list them yet.
 
 Two users share a friend when both list it, so a friend that a third of all users list would
-make a pair of almost any two users. The few most-listed friends, the hubs, are therefore kept
-out of the pair join. Each user carries one bit for each hub it lists, and pairs that share any
-other friend add their common bits.
+make a pair of almost any two users. The few most-listed friends, the hubs, are therefore left
+out when users are matched. Each user carries one bit for each hub it lists, and pairs that share
+any other friend add their common bits.
 
 Users who share only hubs are ranked once for each combination of hubs, not for each user. That
 ranking is looked up by the users for whom it could still matter, and the few of these who list
@@ -12,10 +12,13 @@ most of its head already look through all listers of their hubs.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circlestat.operators.overlaps import best_of_each, both_ways, shared_counts
+from circlestat.operators.matches import best_matches
+from circlestat.operators.numbering import numbered, with_ids, with_numbers
+from circlestat.operators.overlaps import best_of_each
 from circlestat.session import cut_lineage
 
 # At most so many hubs, so that there are at most 255 combinations of them.
@@ -26,7 +29,7 @@ HUB_LISTERS = 5_000
 SPARE = 50
 
 
-def _mask(friend: Column, hubs: list[str]) -> Column:
+def _mask(friend: Column, hubs: list[int]) -> Column:
     """One bit for each hub among the friends of a group."""
     bits = [F.max(F.when(friend == hub, 1 << i).otherwise(0)) for i, hub in enumerate(hubs)]
     return sum(bits, F.lit(0)).cast("int")
@@ -36,6 +39,12 @@ def _common(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseAND(F.col(b)))
 
 
+def _shared(friends: np.ndarray, mask_a: np.ndarray, mask_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All shared friends, hubs included."""
+    shared = friends + np.bitwise_count(mask_a & mask_b)
+    return shared.astype(np.float64), shared
+
+
 def _best(rows: DataFrame, k: int) -> DataFrame:
     return best_of_each(rows.select("user_id", "candidate", "shared"), "user_id",
                         [F.desc("shared"), F.col("candidate")], k)
@@ -92,27 +101,23 @@ def recommend_friends(edges: DataFrame, k: int = 10, hub_listers: int | None = N
     the distinct ``(user_id, friend_id)`` of all friend sets, self-listings included.
     """
     edges = cut_lineage(edges.select("user_id", "friend_id"))
+    names = numbered(edges.select(F.explode(F.array("user_id", "friend_id"))))
+    edges = cut_lineage(with_numbers(edges, names, ["user_id", "friend_id"]))
     listers = edges.groupBy("friend_id").count().where(
         F.col("count") > (HUB_LISTERS if hub_listers is None else hub_listers))
     hubs = [r.friend_id for r in
             listers.orderBy(F.desc("count"), "friend_id").limit(MOST_HUBS).collect()]
-    others = edges.where(~F.col("friend_id").isin(hubs)) if hubs else edges
-    users = edges.where(F.col("friend_id").isin(hubs)).groupBy("user_id").agg(
-        _mask(F.col("friend_id"), hubs).alias("mask")) if hubs else None
-    sets = others.select(F.col("user_id").alias("owner"), F.col("friend_id").alias("member"))
+    friend = F.col("friend_id")
+    sets = cut_lineage(edges.groupBy("user_id").agg(
+        F.collect_list(F.when(~friend.isin(hubs), friend) if hubs else friend).alias("members"),
+        _mask(friend, hubs).alias("mask"), F.collect_list(friend).alias("barred")))
+    every = best_matches(
+        sets.select(F.col("user_id").alias("owner"), "members", F.col("mask").cast("long").alias("trait"), "barred"),
+        k, _shared).select(F.col("owner").alias("user_id"), "rank", F.col("other").alias("candidate"),
+                           F.col("second").alias("shared"))
     if hubs:
-        users = cut_lineage(users)
-        sets = sets.join(users.withColumnRenamed("user_id", "owner"), "owner", "left").fillna(0, ["mask"])
-        pairs = shared_counts(sets, ["mask"]).withColumn(
-            "shared", F.col("shared") + _common("mask_a", "mask_b"))
-    else:
-        pairs = shared_counts(sets)
-    found = (both_ways(pairs, ["shared"]).toDF("user_id", "candidate", "shared")
-             .join(edges.withColumnRenamed("friend_id", "candidate"), ["user_id", "candidate"],
-                   "left_anti"))
-    if not hubs:
-        return _best(found, k).select("user_id", "rank", "candidate", "shared")
-    found = cut_lineage(_best(found, k).drop("rank"))
-    every = found.unionByName(_by_hubs_alone(users, found, edges, k))
-    return _best(every.groupBy("user_id", "candidate").agg(F.max("shared").alias("shared")), k).select(
-        "user_id", "rank", "candidate", "shared")
+        found = cut_lineage(every.drop("rank"))
+        every = found.unionByName(
+            _by_hubs_alone(sets.where("mask > 0").select("user_id", "mask"), found, edges, k))
+        every = _best(every.groupBy("user_id", "candidate").agg(F.max("shared").alias("shared")), k)
+    return with_ids(every, names, ["user_id", "candidate"]).select("user_id", "rank", "candidate", "shared")
