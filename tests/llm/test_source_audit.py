@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -72,3 +73,15 @@ def test_odd_rows(spark):
     assert result(spark, rows, 2) == brute(rows, 2)
     assert result(spark, rows, 100) == brute(rows, 100)
     assert result(spark, [], 2) == []
+
+
+def test_intermediate_tables_stay_smaller_than_the_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("circlestat.session.checkpoint_root", lambda _: str(tmp_path))
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(20_000)]
+    # Made-up words, each spelt in several ways.
+    rows = [(" ".join(rng.choice((w, w.title(), w + ",", w + ".")) for w in rng.choices(words, k=500)),
+             "en", rng.choice("ab")) for _ in range(200)]
+    assert result(spark, rows, 8) == brute(rows, 8)
+    written = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert written < sum(len(text) for text, *_ in rows)
