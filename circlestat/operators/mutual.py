@@ -29,6 +29,7 @@ from circlestat.operators.friends import (
     reciprocal_pairs_with_degrees,
 )
 from circlestat.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join
+from circlestat.operators.numbering import numbered
 from circlestat.session import cut_lineage
 
 # A join key meets at most about this many pairs and this many members of a friend set.
@@ -168,21 +169,43 @@ def _travels_whole(hot_degree: int) -> Column:
     return F.greatest("degree_a", "degree_b") <= min(WHOLE_SET, hot_degree)
 
 
-def common_members(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """``(user_a, user_b, common)`` of pairs whose sets have at most :data:`WHOLE_SET` members.
+def _meet_whole(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(user_a, user_b, common)`` of pairs whose users both have a row ``(user_id, friends)``.
 
-    Each smaller set is sent to its pairs' other users; ``common`` is in no order. The sets of
-    ``hot`` users are never gathered.
+    Each smaller set is sent to its pairs' other users; ``common`` is in no order.
+    """
+    sent = _probe_side(pairs).select("probe", "other").join(
+        sets.select(F.col("user_id").alias("probe"), F.col("friends").alias("sent")), "probe")
+    return (sent.join(sets.select(F.col("user_id").alias("other"), "friends"), "other")
+            .select(F.least("probe", "other").alias("user_a"), F.greatest("probe", "other").alias("user_b"),
+                    F.array_intersect("sent", "friends").alias("common")))
+
+
+def _whole_sets(edges: DataFrame, hot: DataFrame | None, member: str) -> DataFrame:
+    """``(user_id, friends)`` of users with at most :data:`WHOLE_SET` friends.
+
+    The sets of ``hot`` users are never gathered.
     """
     if hot is not None:
         edges = edges.join(hot.select("user_id"), "user_id", "left_anti")
-    sets = (edges.groupBy("user_id").agg(F.collect_list("friend_id").alias("friends"))
+    return (edges.groupBy("user_id").agg(F.collect_list(member).alias("friends"))
             .filter(F.size("friends") <= WHOLE_SET))
-    sent = _probe_side(pairs).join(
-        sets.select(F.col("user_id").alias("probe"), F.col("friends").alias("sent")), "probe")
-    return (sent.select("user_a", "user_b", "other", "sent")
-            .join(sets.select(F.col("user_id").alias("other"), "friends"), "other")
-            .select("user_a", "user_b", F.array_intersect("sent", "friends").alias("common")))
+
+
+def common_members(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``(user_a, user_b, common)`` of pairs whose sets have at most :data:`WHOLE_SET` members."""
+    return _meet_whole(pairs, _whole_sets(edges, hot, "friend_id"))
+
+
+def common_member_counts(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``(user_a, user_b, mutual_count)`` of pairs whose sets have at most :data:`WHOLE_SET` members.
+
+    Members travel as numbers, which take a fraction of the bytes of their IDs.
+    """
+    names = numbered(edges.select("friend_id")).withColumnRenamed("id", "friend_id")
+    sets = _whole_sets(edges.join(names, "friend_id"), hot, "number")
+    return _meet_whole(pairs, sets).select(
+        "user_a", "user_b", F.size("common").cast("bigint").alias("mutual_count"))
 
 
 def mutual_friend_counts_of(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,
@@ -192,9 +215,7 @@ def mutual_friend_counts_of(pairs: DataFrame, edges: DataFrame, hot: DataFrame |
     expanded = (candidate_matches(pairs.filter(~whole), edges, hot, n_hot, hot_degree)
                 .groupBy("user_a", "user_b")
                 .agg(F.count("hit").alias("mutual_count")))
-    return common_members(pairs.filter(whole), edges, hot).select(
-        "user_a", "user_b", F.size("common").cast("bigint").alias("mutual_count")
-    ).unionByName(expanded)
+    return common_member_counts(pairs.filter(whole), edges, hot).unionByName(expanded)
 
 
 def mutual_hits(pairs: DataFrame, edges: DataFrame, hot: DataFrame | None = None,

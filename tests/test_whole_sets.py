@@ -28,3 +28,15 @@ def test_ordinary_sets_travel_as_one_row_a_pair(spark):
     pairs = mu.attach_degrees(spark.createDataFrame([("a", "b")], "user_a string, user_b string"), edges)
     assert rows_of(mu.common_members(pairs, edges).selectExpr("user_a", "user_b", "size(common)")) \
         == [("a", "b", 1000)]
+
+
+def test_counted_sets_travel_as_numbers(spark, monkeypatch):
+    """Two made-up users who share two friends with long IDs."""
+    moved, meet = [], mu._meet_whole
+    monkeypatch.setattr(mu, "_meet_whole", lambda pairs, sets: moved.append(dict(sets.dtypes)) or meet(pairs, sets))
+    long = "friend-" * 50
+    edges = spark.createDataFrame(
+        [("a", "b"), ("b", "a"), *((u, f"{long}{i}") for u, n in (("a", 3), ("b", 2)) for i in range(n))],
+        "user_id string, friend_id string")
+    assert rows_of(mu.all_mutual_friend_counts(edges)) == [("a", "b", 2)]
+    assert [types["friends"] for types in moved] == ["array<int>"]
